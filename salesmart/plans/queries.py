@@ -8,8 +8,20 @@ DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from salesmart.operators import cleaning, enrich, marts, reports
+from pyspark.sql import functions as F
+
+from salesmart.operators import (
+    analytics,
+    baskets,
+    calendar,
+    cleaning,
+    enrich,
+    flat_feed,
+    marts,
+    quality,
+    reports,
+)
+from salesmart.schemas import CRITICAL_COLUMNS, STAR_TABLES
 from salesmart.sources.tables import read_table, read_tables
 
 
@@ -143,3 +155,181 @@ def running_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def top_category_per_region(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_category_per_region(_silver(spark, root))
+
+
+
+def line_pricing(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.line_pricing(clean_sales(spark, root), read_table(spark, root, "promotions"))
+
+
+# Quality checks ----------------------------------------------------------
+
+_CHECKED = tuple(CRITICAL_COLUMNS)
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_counts(read_tables(spark, root, _CHECKED))
+
+
+def duplicate_key_count(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_key_count(read_tables(spark, root, _CHECKED))
+
+
+def empty_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.empty_check(read_tables(spark, root, (*_CHECKED, "raw_sales_feed")))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report(read_tables(spark, root, _CHECKED))
+
+
+def quality_report_strict(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report_strict(read_tables(spark, root, quality.STRICT_TABLES))
+
+
+def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_key_report(read_tables(spark, root, _CHECKED))
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    raw = read_tables(spark, root, (*STAR_TABLES, "raw_sales_feed"))
+    silver = enrich.enrich_raw(raw)
+    silver_tables = {
+        "sales": silver,
+        "customers": cleaning.clean_customers(raw["customers"]),
+        "products": cleaning.clean_products(raw["products"]),
+        "stores": cleaning.clean_stores(raw["stores"]),
+        "regions": cleaning.clean_regions(raw["regions"]),
+        "returns": cleaning.clean_returns(raw["sale_returns"]),
+        "date_dim": raw["date_dim"],
+    }
+    gold_tables = {
+        "monthly_summary": marts.monthly_summary(silver),
+        "product_summary": marts.product_summary(silver),
+        "segment_summary": marts.segment_summary(silver),
+        "store_summary": marts.store_summary(silver),
+        "payment_summary": marts.payment_summary(silver),
+    }
+    return (
+        quality.row_counts("bronze", raw)
+        .unionByName(quality.row_counts("silver", silver_tables))
+        .unionByName(quality.row_counts("gold", gold_tables))
+    )
+
+
+def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sales_quarantine(read_table(spark, root, "sales_transactions"))
+
+
+def late_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_sales_report(read_table(spark, root, "sales_transactions"))
+
+
+def return_refund_audit(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.return_refund_audit(
+        clean_returns(spark, root), read_table(spark, root, "sales_transactions")
+    )
+
+
+def price_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.price_mismatch_report(clean_sales(spark, root), clean_products(spark, root))
+
+
+# Flat feed -----------------------------------------------------------------
+
+
+def flat_feed_scan(spark: SparkSession, root: str) -> DataFrame:
+    return flat_feed.scan_flat_feed(read_table(spark, root, "raw_sales_feed"))
+
+
+def clean_flat_sales(spark: SparkSession, root: str) -> DataFrame:
+    return flat_feed.clean_flat_sales(flat_feed_scan(spark, root))
+
+
+def flat_region_summary(spark: SparkSession, root: str) -> DataFrame:
+    return flat_feed.flat_region_summary(clean_flat_sales(spark, root))
+
+
+def flat_invariant_check(spark: SparkSession, root: str) -> DataFrame:
+    clean = clean_flat_sales(spark, root)
+    return quality.assert_invariants(
+        clean,
+        [F.col("region").isNotNull(), F.col("amount").isNotNull(), F.col("amount") > 0],
+        "flat sales",
+    )
+
+
+def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return flat_feed.cleaning_funnel(flat_feed_scan(spark, root))
+
+
+# Calendar ----------------------------------------------------------------------
+
+
+def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.date_dimension(
+        clean_sales(spark, root), calendar.holiday_dates(read_table(spark, root, "date_dim"))
+    )
+
+
+def date_dim_validation(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.date_dim_validation(
+        read_table(spark, root, "date_dim"), read_table(spark, root, "sales_transactions")
+    )
+
+
+def weekday_holiday_sales(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weekday_holiday_sales(clean_sales(spark, root), read_table(spark, root, "date_dim"))
+
+
+# Analytics -------------------------------------------------------------------
+
+
+def segment_payment_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.segment_payment_pivot(_silver(spark, root))
+
+
+def daily_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_store_sales(clean_sales(spark, root))
+
+
+def customer_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_return_rate(read_table(spark, root, "sales_transactions"))
+
+
+def returns_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.returns_by_product(
+        read_table(spark, root, "sales_transactions"), clean_returns(spark, root)
+    )
+
+
+def net_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.net_revenue_monthly(clean_sales(spark, root), clean_returns(spark, root))
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_rfm(clean_sales(spark, root))
+
+
+def first_purchase_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.first_purchase_cohorts(clean_sales(spark, root))
+
+
+def promotion_window_sales(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.promotion_window_sales(clean_sales(spark, root), read_table(spark, root, "promotions"))
+
+
+def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_growth(monthly_summary(spark, root))
+
+
+def top_customers_per_region(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_customers_per_region(_silver(spark, root))
+
+
+def co_purchased_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.co_purchased_pairs(clean_sales(spark, root))
+
+
+def category_region_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.category_region_rollup(_silver(spark, root))
