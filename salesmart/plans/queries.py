@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import (
     analytics,
+    approx,
     baskets,
     calendar,
     cleaning,
     enrich,
     flat_feed,
+    history,
+    identity,
     marts,
     quality,
     reports,
 )
+from salesmart.plans import jobs
 from salesmart.schemas import CRITICAL_COLUMNS, STAR_TABLES
+from salesmart.session import scratch_dir
 from salesmart.sources.tables import read_table, read_tables
 
 
@@ -333,3 +338,75 @@ def co_purchased_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def category_region_rollup(spark: SparkSession, root: str) -> DataFrame:
     return analytics.category_region_rollup(_silver(spark, root))
+
+
+# Batch jobs --------------------------------------------------------------------
+
+
+def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.bronze_to_silver(spark, root, scratch_dir(spark, "bronze_to_silver"))
+
+
+def bronze_to_silver_curated(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.bronze_to_silver_curated(spark, root, scratch_dir(spark, "bronze_to_silver_curated"))
+
+
+def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_dir(spark, "silver_to_gold")
+    jobs.bronze_to_silver(spark, root, f"{base}/silver")
+    return jobs.silver_to_gold(spark, f"{base}/silver", f"{base}/gold")
+
+
+def gold_reports(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_dir(spark, "gold_reports")
+    jobs.bronze_to_silver(spark, root, f"{base}/silver")
+    jobs.silver_to_gold(spark, f"{base}/silver", f"{base}/gold")
+    return jobs.gold_reports(spark, f"{base}/silver", f"{base}/gold", f"{base}/reports")
+
+
+def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.end_to_end_refresh(spark, root, scratch_dir(spark, "end_to_end_refresh"))
+
+
+def flat_sales_etl(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.flat_sales_etl(spark, jobs.read_flat_feed(spark, root), scratch_dir(spark, "flat_sales_etl"))
+
+
+def silver_partition_layout(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.silver_partition_layout(
+        spark, _silver(spark, root), scratch_dir(spark, "silver_partition_layout") + "/sales"
+    )
+
+
+# Approximate aggregates and samples -----------------------------------------------
+
+
+def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_customers(clean_sales(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_silver(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(clean_sales(spark, root))
+
+
+def stratified_sales_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approx.stratified_sales_sample(_silver(spark, root))
+
+
+# Customer history and identity -------------------------------------------------------
+
+
+def customer_dim_scd1(spark: SparkSession, root: str) -> DataFrame:
+    return history.scd1_merge(None, read_table(spark, root, "customers"))
+
+
+def customer_dim_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return history.scd2_merge(None, read_table(spark, root, "customers"))
+
+
+def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return identity.customer_identity_groups(read_table(spark, root, "customers"))

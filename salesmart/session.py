@@ -8,6 +8,7 @@ it when it is unset.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,7 +33,13 @@ def build_session(master: str | None = None, app_name: str = "salesmart", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises when none is configured."""
+    """The shared checkpoint folder of this session.
+
+    Uses the folder already set on the context, else ``spark.checkpoint.dir``.
+    Only a local-mode session (one machine) without either gets a fresh
+    temporary folder; a cluster session without a shared folder is an error,
+    because executors cannot share a machine-local path.
+    """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
     if current.isDefined():
@@ -41,6 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return jsc.sc().getCheckpointDir().get()
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+        return jsc.sc().getCheckpointDir().get()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)"
     )

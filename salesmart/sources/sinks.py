@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -24,13 +23,12 @@ def write_partitioned_parquet(
 ) -> None:
     """Replace a Parquet table partitioned by ``by``.
 
-    ``repartition`` by the partition columns plus a spread column keeps each
-    partition's rows in a bounded number of tasks while letting a very large
-    month still be written by many tasks; AQE coalesces small shuffle output.
+    The ``rebalance`` hint clusters rows by the partition columns, and AQE
+    splits a large partition value into advisory-size tasks and merges small
+    ones, so each partition gets a few right-sized files at any data size.
     """
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(16))
     (
-        df.repartition(*[F.col(c) for c in by], spread)
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("compression", "snappy")
         .partitionBy(*by)
