@@ -25,8 +25,12 @@ from salesmart.operators import (
     reports,
 )
 from salesmart.plans import jobs
-from salesmart.schemas import CRITICAL_COLUMNS, STAR_TABLES
+from salesmart.schemas import CRITICAL_COLUMNS, SALES_TRANSACTIONS, STAR_TABLES
 from salesmart.session import scratch_dir
+from salesmart.streaming import jobs as stream_jobs
+from salesmart.streaming import sinks as stream_sinks
+from salesmart.streaming import sources as stream_sources
+from salesmart.streaming import upsert
 from salesmart.sources.tables import read_table, read_tables
 
 
@@ -410,3 +414,67 @@ def customer_dim_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     return identity.customer_identity_groups(read_table(spark, root, "customers"))
+
+
+# Streaming jobs, run over the landed table until it is processed -------------------
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def incremental_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_dir(spark, "incremental_sales_ingest")
+    sales = stream_sources.landed_sales(spark, stream_sources.table_glob(root, "sales_transactions"))
+    _await(stream_jobs.start_incremental_sales_ingest(sales, f"{base}/table", f"{base}/checkpoint"))
+    out = spark.read.parquet(f"{base}/table")
+    return out.select(*[c.name for c in SALES_TRANSACTIONS.fields], F.col("landing_date").cast("date"))
+
+
+def _first_arrivals_table(spark: SparkSession, root: str, base: str) -> DataFrame:
+    sales = stream_sources.landed_sales(spark, stream_sources.table_glob(root, "sales_transactions"))
+    _await(stream_jobs.start_sales_dedup(sales, f"{base}/first_arrivals", f"{base}/checkpoint_dedup"))
+    return spark.read.parquet(f"{base}/first_arrivals").select(*SALES_TRANSACTIONS.fieldNames())
+
+
+def stream_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return _first_arrivals_table(spark, root, scratch_dir(spark, "stream_sales_dedup"))
+
+
+def stream_daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_dir(spark, "stream_daily_store_revenue")
+    sales = stream_sources.landed_sales(spark, stream_sources.table_glob(root, "sales_transactions"))
+    _await(stream_jobs.start_daily_store_revenue(sales, f"{base}/log", f"{base}/checkpoint"))
+    return stream_sinks.read_upsert_log(spark, f"{base}/log", ["store_id", "sale_date"])
+
+
+def stream_landing_monitor(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_dir(spark, "stream_landing_monitor")
+    sales = stream_sources.landed_sales(spark, stream_sources.table_glob(root, "sales_transactions"))
+    _await(stream_jobs.start_landing_monitor(sales, f"{base}/log", f"{base}/checkpoint"))
+    return stream_sinks.read_upsert_log(spark, f"{base}/log", ["window_start"])
+
+
+def stream_returns_match(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_dir(spark, "stream_returns_match")
+    first = _first_arrivals_table(spark, root, base)
+    returns = stream_sources.landed_returns(spark, stream_sources.table_glob(root, "sale_returns"))
+    _await(stream_jobs.start_returns_match(returns, first, f"{base}/matched", f"{base}/checkpoint_match"))
+    return spark.read.parquet(f"{base}/matched")
+
+
+def silver_sales_upsert(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_dir(spark, "silver_sales_upsert")
+    raw = read_tables(spark, root, ("customers", "products", "stores", "regions", "promotions"))
+    dims = {
+        "customers": cleaning.clean_customers(raw["customers"]),
+        "products": cleaning.clean_products(raw["products"]),
+        "stores": cleaning.clean_stores(raw["stores"]),
+        "regions": cleaning.clean_regions(raw["regions"]),
+        "promotions": cleaning.clean_promotions(raw["promotions"]),
+    }
+    sales = stream_sources.landed_sales(spark, stream_sources.table_glob(root, "sales_transactions"))
+    _await(upsert.start_silver_sales_upsert(sales, dims, f"{base}/silver", f"{base}/checkpoint"))
+    return upsert.read_silver(spark, f"{base}/silver")
