@@ -21,6 +21,7 @@ from salesmart.operators import (
     history,
     identity,
     marts,
+    ml,
     quality,
     reports,
 )
@@ -478,3 +479,26 @@ def silver_sales_upsert(spark: SparkSession, root: str) -> DataFrame:
     sales = stream_sources.landed_sales(spark, stream_sources.table_glob(root, "sales_transactions"))
     _await(upsert.start_silver_sales_upsert(sales, dims, f"{base}/silver", f"{base}/checkpoint"))
     return upsert.read_silver(spark, f"{base}/silver")
+
+
+# Models ------------------------------------------------------------------------------
+
+
+def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    return ml.customer_kmeans_segments(clean_sales(spark, root))
+
+
+def return_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    raw = read_tables(spark, root, ("sales_transactions", "customers", "products", "stores", "promotions"))
+    features = ml.return_features(
+        raw["sales_transactions"], raw["customers"], raw["products"], raw["stores"], raw["promotions"]
+    )
+    return ml.return_risk_scores(features)
+
+
+def monthly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return ml.monthly_demand_forecast(clean_sales(spark, root), clean_products(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return ml.product_recommendations(clean_sales(spark, root), clean_customers(spark, root))
