@@ -48,15 +48,17 @@ def broadcast_if_small(df: DataFrame, budget: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its checked size fits the budget.
 
     The check counts the rows (one small job over the dimension) and
-    multiplies by the schema's row width.  Above the budget the frame is
-    returned unhinted and Spark plans a shuffle join.
+    multiplies by the schema's row width.  Above the budget the frame gets
+    a sort-merge hint, so neither the planner's file-size estimate (which
+    undercounts compressed data) nor anything else broadcasts it; the join
+    then shuffles both sides and AQE splits skewed keys.
     """
     spark = df.sparkSession
     limit = broadcast_budget(spark) if budget is None else budget
     if limit <= 0:
-        return df
+        return df.hint("merge")
     rows = df.count()
-    return F.broadcast(df) if rows * estimated_row_bytes(df) <= limit else df
+    return F.broadcast(df) if rows * estimated_row_bytes(df) <= limit else df.hint("merge")
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, key: str, budget: int | None = None) -> DataFrame:
