@@ -12,7 +12,7 @@ basket.  Small baskets have one slice and are not replicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BASKET = ("customer_id", "store_id", "sale_date")
@@ -29,10 +29,10 @@ def basket_items(clean_sales: DataFrame) -> DataFrame:
 def co_purchased_pairs(clean_sales: DataFrame, min_baskets: int = 2, chunk: int = 256) -> DataFrame:
     """Unordered product pairs (a < b) with the number of baskets holding both, kept from ``min_baskets``."""
     items = basket_items(clean_sales)
-    sized = items.withColumn(
-        "_slices",
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)).over(Window.partitionBy(*BASKET)) / F.lit(chunk))).cast("int"),
+    sizes = items.groupBy(*BASKET).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(chunk))).cast("int").alias("_slices")
     )
+    sized = items.join(sizes, list(BASKET), "inner")
     left = sized.select(
         *BASKET,
         F.col("product_id").alias("product_a"),

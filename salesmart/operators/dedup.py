@@ -19,26 +19,30 @@ def latest_version(df: DataFrame, key: str | Sequence[str], order_by: str) -> Da
     """One row per key: the row with the greatest ``order_by``.
 
     Rows tied on ``order_by`` within a key must be identical (exact
-    re-deliveries), so any of them is the answer.
+    re-deliveries), so taking ``max_by`` column by column yields one whole
+    row.  Separate aggregates let Catalyst drop the ones a query does not
+    use, so the scan reads only the columns needed downstream.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(row, F.col(order_by)).alias("_row"))
-        .select("_row.*")
-    )
+    order = F.col(order_by)
+    picked = [
+        (F.max(order) if c == order_by else F.max_by(F.col(c), order)).alias(c)
+        for c in df.columns
+        if c not in keys
+    ]
+    return df.groupBy(*keys).agg(*picked).select(*df.columns)
 
 
 def earliest_version(df: DataFrame, key: str | Sequence[str], order_by: str) -> DataFrame:
-    """One row per key: the row with the least ``order_by`` (first arrival)."""
+    """One row per key: the row with the least ``order_by`` (first arrival); ties must be identical rows."""
     keys = [key] if isinstance(key, str) else list(key)
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (
-        df.groupBy(*keys)
-        .agg(F.min_by(row, F.col(order_by)).alias("_row"))
-        .select("_row.*")
-    )
+    order = F.col(order_by)
+    picked = [
+        (F.min(order) if c == order_by else F.min_by(F.col(c), order)).alias(c)
+        for c in df.columns
+        if c not in keys
+    ]
+    return df.groupBy(*keys).agg(*picked).select(*df.columns)
 
 
 def nulls_last_key(columns: Sequence[str]) -> Column:
