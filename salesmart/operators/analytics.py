@@ -448,3 +448,52 @@ def category_region_rollup(silver: DataFrame) -> DataFrame:
         as_double("s").alias("total_sales"),
         "total_orders",
     )
+
+
+# Returns and margins ---------------------------------------------------------------
+
+
+def return_reason_summary(clean_returns: DataFrame) -> DataFrame:
+    """Approved returns and refunds per return reason and month of the return.
+
+    A null reason or return date forms its own group; refunds skip nulls.
+    """
+    return clean_returns.groupBy(
+        "return_reason",
+        F.year("return_date").alias("year"),
+        F.month("return_date").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.coalesce(F.sum("refund_amount"), F.lit(0)).cast(SUMS).alias("refund_total"),
+    )
+
+
+def store_margin_by_category(silver: DataFrame) -> DataFrame:
+    """Cost-based margin per store and product category, which the gold tables' profit does not use.
+
+    Over enriched sales with a known price, quantity and product cost:
+    sales_value = sum of sale_unit_price * quantity, cost_value = sum of
+    cost_price * quantity, margin_pct = (sales_value - cost_value) /
+    sales_value * 100 rounded half up to 2 places (null when sales_value is 0).
+    """
+    priced = silver.where(
+        F.col("sale_unit_price").isNotNull() & F.col("quantity").isNotNull() & F.col("cost_price").isNotNull()
+    )
+    agg = priced.groupBy("store_id", "store_name", "product_category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("sale_unit_price") * F.col("quantity")).alias("sales_value"),
+        F.sum(F.col("cost_price") * F.col("quantity")).alias("cost_value"),
+    )
+    margin = F.when(
+        F.col("sales_value") != 0,
+        F.round((F.col("sales_value") - F.col("cost_value")) * 100 / F.col("sales_value"), 2),
+    )
+    return agg.select(
+        "store_id",
+        "store_name",
+        "product_category",
+        "orders",
+        F.col("sales_value").cast(SUMS).alias("sales_value"),
+        F.col("cost_value").cast(SUMS).alias("cost_value"),
+        as_double(margin).alias("margin_pct"),
+    )

@@ -502,3 +502,14 @@ def monthly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return ml.product_recommendations(clean_sales(spark, root), clean_customers(spark, root))
+
+
+# Returns and margins -------------------------------------------------------------------
+
+
+def return_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.return_reason_summary(clean_returns(spark, root))
+
+
+def store_margin_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.store_margin_by_category(_silver(spark, root))
