@@ -44,7 +44,7 @@ def profit_net_of_tax(final: str = "final_amount", tax: str = "tax_amount") -> C
 def profit_net_of_tax_and_discount(
     final: str = "final_amount", tax: str = "tax_amount", discount: str = "discount_amount"
 ) -> Column:
-    """final_amount - tax_amount - discount_amount (the second job's rule)."""
+    """final_amount - tax_amount - discount_amount (the curated profit rule)."""
     return (F.col(final) - F.col(tax) - F.col(discount)).cast(MONEY)
 
 

@@ -71,7 +71,7 @@ def clean_sales(raw_sales: DataFrame) -> DataFrame:
 
 
 def clean_sales_curated(raw_sales: DataFrame) -> DataFrame:
-    """The second job's sales cleaning: price keeps its name, profit is also net of discount."""
+    """Curated sales cleaning: the price keeps its name and profit is also net of discount."""
     df = _with_calendar(_clean_sales_rows(raw_sales)).withColumn(
         "profit", C.profit_net_of_tax_and_discount()
     )
@@ -104,7 +104,7 @@ def clean_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def clean_customers_curated(raw_customers: DataFrame) -> DataFrame:
-    """The second job's customer cleaning: unprefixed city and state, registration date kept."""
+    """Curated customer cleaning: unprefixed city and state, registration date kept."""
     return _current_active_customers(raw_customers).select(
         "customer_id",
         C.full_name().alias("full_name"),
@@ -142,7 +142,7 @@ def clean_products(raw_products: DataFrame) -> DataFrame:
 
 
 def clean_products_curated(raw_products: DataFrame) -> DataFrame:
-    """The second job's product cleaning: source names and a percentage margin."""
+    """Curated product cleaning: source column names and a percentage margin."""
     return _priced_products(raw_products).select(
         "product_id",
         "product_name",
@@ -173,7 +173,7 @@ def clean_stores(raw_stores: DataFrame) -> DataFrame:
 
 
 def clean_stores_plain(raw_stores: DataFrame) -> DataFrame:
-    """clean_stores rows with the source column names (as the second job stores them)."""
+    """clean_stores rows with the source column names (as the curated layer stores them)."""
     return _named_stores(raw_stores).select(*raw_stores.columns)
 
 

@@ -102,7 +102,7 @@ def enrich_sales(
 
 
 def enrich_raw(raw: dict[str, DataFrame], budget: int | None = None) -> DataFrame:
-    """enrich_sales over raw tables, each cleaned by its notebook-style cleaner."""
+    """enrich_sales over raw tables, each cleaned by its standard cleaner."""
     return enrich_sales(
         cleaning.clean_sales(raw["sales_transactions"]),
         cleaning.clean_customers(raw["customers"]),
@@ -132,7 +132,7 @@ def enrich_sales_curated(
     promotions: DataFrame,
     budget: int | None = None,
 ) -> DataFrame:
-    """The second job's enrichment, cut to 32 curated columns.
+    """The curated enrichment, cut to 32 columns.
 
     Inputs are the curated cleaners' outputs plus raw regions and promotions.
     Clashing names are resolved by source: city and state from the customer,
@@ -155,7 +155,7 @@ def enrich_sales_curated(
 
 
 def enrich_raw_curated(raw: dict[str, DataFrame], budget: int | None = None) -> DataFrame:
-    """enrich_sales_curated over raw tables with the second job's cleaners."""
+    """enrich_sales_curated over raw tables with the curated cleaners."""
     return enrich_sales_curated(
         cleaning.clean_sales_curated(raw["sales_transactions"]),
         cleaning.clean_customers_curated(raw["customers"]),

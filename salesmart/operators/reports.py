@@ -135,7 +135,7 @@ def top_stores(store: DataFrame, k: int = 5) -> DataFrame:
 
 
 def payment_breakdown_fanout(segment: DataFrame, silver: DataFrame, k: int = 6) -> DataFrame:
-    """The segment table joined to sales by region, as the original report did.
+    """The segment table joined to sales by region: the fan-out form of the payment report.
 
     Every sale pairs with every segment row of its region, which inflates
     each measure.  Rather than materialising those pairs, both sides are first

@@ -94,7 +94,7 @@ def bronze_to_silver(spark: SparkSession, src: str, dst: str) -> DataFrame:
 
 
 def bronze_to_silver_curated(spark: SparkSession, src: str, dst: str) -> DataFrame:
-    """The second job's rules: strict checks, curated cleaning and the 32-column sales table.
+    """The curated variant: strict checks, curated cleaning and the 32-column sales table.
 
     Regions, promotions and the calendar are passed through unchanged.
     """
