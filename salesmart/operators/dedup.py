@@ -1,9 +1,12 @@
-"""Key deduplication as aggregations.
-
-Both rules are written as ``groupBy(key).agg(...)`` rather than a window with
-``row_number``: the aggregate is combined map-side before the shuffle, so a
-key that holds a large share of the rows is reduced to one row per task
-before it reaches a single reducer, and the survivor does not depend on
+"""Key deduplication.
+
+Every rule is ``row_number() == 1`` over a window partitioned by the key and
+ordered by a total order of the rows.  Spark plans that filter as a partial
+window-group limit before the shuffle, so each task forwards at most one row
+per key (a key holding a large share of the rows is cut down map-side, as an
+aggregate would be), the rank filter runs inside whole-stage code generation,
+and columns a query does not use are pruned down to the scan.  Because the
+order is total up to identical rows, the survivor does not depend on
 partitioning.
 """
 
@@ -11,59 +14,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_RANK = "_dedup_rank"
+
+
+def _first_by(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+
+
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
 
 def latest_version(df: DataFrame, key: str | Sequence[str], order_by: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_by``.
 
     Rows tied on ``order_by`` within a key must be identical (exact
-    re-deliveries), so taking ``max_by`` column by column yields one whole
-    row.  Separate aggregates let Catalyst drop the ones a query does not
-    use, so the scan reads only the columns needed downstream.
+    re-deliveries), so any of them is the answer.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    order = F.col(order_by)
-    picked = [
-        (F.max(order) if c == order_by else F.max_by(F.col(c), order)).alias(c)
-        for c in df.columns
-        if c not in keys
-    ]
-    return df.groupBy(*keys).agg(*picked).select(*df.columns)
+    return _first_by(df, _keys(key), [F.desc(order_by)])
 
 
 def earliest_version(df: DataFrame, key: str | Sequence[str], order_by: str) -> DataFrame:
     """One row per key: the row with the least ``order_by`` (first arrival); ties must be identical rows."""
-    keys = [key] if isinstance(key, str) else list(key)
-    order = F.col(order_by)
-    picked = [
-        (F.min(order) if c == order_by else F.min_by(F.col(c), order)).alias(c)
-        for c in df.columns
-        if c not in keys
-    ]
-    return df.groupBy(*keys).agg(*picked).select(*df.columns)
-
-
-def nulls_last_key(columns: Sequence[str]) -> Column:
-    """A struct that orders rows by ``columns`` ascending with nulls last."""
-    parts: list[Column] = []
-    for i, c in enumerate(columns):
-        parts.append(F.col(c).isNull().alias(f"n{i}"))
-        parts.append(F.col(c).alias(f"v{i}"))
-    return F.struct(*parts)
+    return _first_by(df, _keys(key), [F.asc(order_by)])
 
 
 def smallest_by_other_columns(df: DataFrame, key: str) -> DataFrame:
-    """One row per key: the row smallest by the other columns in table order, ascending, nulls last.
-
-    This makes the survivor of a key dedup deterministic under any partitioning.
-    """
-    others = [c for c in df.columns if c != key]
-    ranked = F.struct(
-        nulls_last_key(others).alias("k"), F.struct(*[F.col(c) for c in df.columns]).alias("r")
-    )
-    return df.groupBy(key).agg(F.min(ranked).alias("_m")).select("_m.r.*")
+    """One row per key: the row smallest by the other columns in table order, ascending, nulls last."""
+    others = [F.asc_nulls_last(c) for c in df.columns if c != key]
+    return _first_by(df, [key], others)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
