@@ -10,6 +10,8 @@ AQE splits skewed fact keys (heavy customers, the web shop) across tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,28 @@ def broadcast_if_small(df: DataFrame, budget: int | None = None) -> DataFrame:
     return F.broadcast(df) if rows * estimated_row_bytes(df) <= limit else df.hint("merge")
 
 
+def broadcast_all_if_small(dims: list[DataFrame], budget: int | None = None) -> list[DataFrame]:
+    """broadcast_if_small for several dimensions, with all row counts taken in one job.
+
+    The counts run as one union of single-row aggregates, so the
+    dimensions' stages are scheduled together instead of one job each.
+    """
+    if not dims:
+        return []
+    spark = dims[0].sparkSession
+    limit = broadcast_budget(spark) if budget is None else budget
+    if limit <= 0:
+        return [d.hint("merge") for d in dims]
+    counted = [
+        d.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, d in enumerate(dims)
+    ]
+    rows = {r["i"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), counted).collect()}
+    return [
+        F.broadcast(d) if rows[i] * estimated_row_bytes(d) <= limit else d.hint("merge")
+        for i, d in enumerate(dims)
+    ]
+
+
 def lookup_join(fact: DataFrame, dim: DataFrame, key: str, budget: int | None = None) -> DataFrame:
     """Left outer equi-join of a fact to a dimension on one shared key column."""
     return fact.join(broadcast_if_small(dim, budget), on=key, how="left")
@@ -93,11 +117,14 @@ def enrich_sales(
     ``store_region_id`` by its cleaner.  Promotions are not deduplicated, so a
     promotion listed twice doubles its sales.
     """
-    df = lookup_join(sales, customers, "customer_id", budget)
-    df = lookup_join(df, products, "product_id", budget)
-    df = lookup_join(df, stores, "store_id", budget)
-    df = lookup_join(df, regions, "region_id", budget)
-    df = lookup_join(df, promotions, "promo_id", budget)
+    customers, products, stores, regions, promotions = broadcast_all_if_small(
+        [customers, products, stores, regions, promotions], budget
+    )
+    df = sales.join(customers, "customer_id", "left")
+    df = df.join(products, "product_id", "left")
+    df = df.join(stores, "store_id", "left")
+    df = df.join(regions, "region_id", "left")
+    df = df.join(promotions, "promo_id", "left")
     return df.select(*ENRICHED_COLUMNS)
 
 
@@ -146,11 +173,12 @@ def enrich_sales_curated(
     store = stores.select("store_id", "store_name", "store_type")
     region = regions.select("region_id", "region_name", "zone")
     promo = promotions.select("promo_id", "promo_name", "discount_percent")
-    df = lookup_join(sales, cust, "customer_id", budget)
-    df = lookup_join(df, prod, "product_id", budget)
-    df = lookup_join(df, store, "store_id", budget)
-    df = lookup_join(df, region, "region_id", budget)
-    df = lookup_join(df, promo, "promo_id", budget)
+    cust, prod, store, region, promo = broadcast_all_if_small([cust, prod, store, region, promo], budget)
+    df = sales.join(cust, "customer_id", "left")
+    df = df.join(prod, "product_id", "left")
+    df = df.join(store, "store_id", "left")
+    df = df.join(region, "region_id", "left")
+    df = df.join(promo, "promo_id", "left")
     return df.select(*CURATED_COLUMNS)
 
 
