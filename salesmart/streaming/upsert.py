@@ -9,7 +9,8 @@ State lives next to the table:
 
 * ``_registry``: the newest known version of every sale id (its ingest
   time, its year and month, and whether it is in silver), partitioned by a
-  hash bucket of the id so a batch rewrites only the buckets it touches;
+  hash bucket of the id so a batch reads and rewrites only the buckets its
+  sale ids fall in (the bucket list is at most ``buckets`` values);
 * ``_staging/batch_id=<n>``: the batch's changed versions and the rebuilt
   months, written before anything is replaced.
 
@@ -71,8 +72,10 @@ class SilverSalesUpsert:
         newest = latest_version(batch, "sale_id", "ingest_ts")
 
         has_registry = path_exists(spark, self.registry)
+        touched: list[int] = []
         if has_registry:
-            known = spark.read.parquet(self.registry).select(
+            touched = [r["b"] for r in newest.select(self._bucket().alias("b")).distinct().collect()]
+            known = spark.read.parquet(self.registry).where(F.col("bucket").isin(touched)).select(
                 "sale_id",
                 F.col("ingest_ts").alias("_prev_ts"),
                 F.col("year").alias("_prev_year"),
@@ -149,7 +152,6 @@ class SilverSalesUpsert:
             self._bucket().alias("bucket"),
         )
         if has_registry:
-            touched = [r["bucket"] for r in entries.select("bucket").distinct().collect()]
             previous = (
                 spark.read.parquet(self.registry)
                 .where(F.col("bucket").isin(touched))
