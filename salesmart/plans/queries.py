@@ -48,42 +48,52 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Newest version of each sale, kept when complete, positive and Completed, with calendar parts and profit net of tax."""
     return cleaning.clean_sales(read_table(spark, root, "sales_transactions"))
 
 
 def clean_sales_curated(spark: SparkSession, root: str) -> DataFrame:
+    """clean_sales with the price under its source name and profit also net of discount."""
     return cleaning.clean_sales_curated(read_table(spark, root, "sales_transactions"))
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Current record of each active customer with an email, with a combined full name and prefixed location."""
     return cleaning.clean_customers(read_table(spark, root, "customers"))
 
 
 def clean_customers_curated(spark: SparkSession, root: str) -> DataFrame:
+    """clean_customers with unprefixed city and state and the registration date kept."""
     return cleaning.clean_customers_curated(read_table(spark, root, "customers"))
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
+    """One priced row per product, category and list price prefixed for the star join."""
     return cleaning.clean_products(read_table(spark, root, "products"))
 
 
 def clean_products_curated(spark: SparkSession, root: str) -> DataFrame:
+    """clean_products with source column names and a percentage margin."""
     return cleaning.clean_products_curated(read_table(spark, root, "products"))
 
 
 def clean_stores(spark: SparkSession, root: str) -> DataFrame:
+    """One named row per store, location columns prefixed so they do not clash with the customer's."""
     return cleaning.clean_stores(read_table(spark, root, "stores"))
 
 
 def clean_promotions(spark: SparkSession, root: str) -> DataFrame:
+    """Promotion rows renamed for the star join; repeated ids are kept."""
     return cleaning.clean_promotions(read_table(spark, root, "promotions"))
 
 
 def clean_regions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per region id, names and nulls untouched."""
     return cleaning.clean_regions(read_table(spark, root, "regions"))
 
 
 def clean_returns(spark: SparkSession, root: str) -> DataFrame:
+    """One row per return request, kept when approved and naming a sale."""
     return cleaning.clean_returns(read_table(spark, root, "sale_returns"))
 
 
@@ -91,10 +101,12 @@ def clean_returns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The 47-column silver sales table: clean sales joined to customer, product, store, region and promotion."""
     return _silver(spark, root)
 
 
 def enrich_sales_curated(spark: SparkSession, root: str) -> DataFrame:
+    """The 32-column curated sales table from the curated cleaners and raw regions and promotions."""
     raw = _raw(spark, root, "sales_transactions", "customers", "products", "stores", "regions", "promotions")
     return enrich.enrich_raw_curated(raw)
 
@@ -103,26 +115,32 @@ def enrich_sales_curated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Gold: monthly revenue, profit, discount, tax, orders, customers and order values per customer region."""
     return marts.monthly_summary(_silver(spark, root))
 
 
 def product_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Gold: revenue, profit, units, orders, mean sale value, customers and margin per product."""
     return marts.product_summary(_silver(spark, root))
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Gold: monthly sales, orders, customers, mean order value and discount per segment and region."""
     return marts.segment_summary(_silver(spark, root))
 
 
 def store_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Gold: sales, profit, orders, customers and mean order value per store and buyer region."""
     return marts.store_summary(_silver(spark, root))
 
 
 def payment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Gold: monthly sales, orders and mean order value per payment method."""
     return marts.payment_summary(_silver(spark, root))
 
 
 def store_summary_by_store_region(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, profit, orders and customers per store and the store's own region."""
     regions = cleaning.clean_regions(read_table(spark, root, "regions"))
     return marts.store_summary_by_store_region(_silver(spark, root), regions)
 
@@ -131,44 +149,54 @@ def store_summary_by_store_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_regions(spark: SparkSession, root: str) -> DataFrame:
+    """The five customer regions with the highest revenue."""
     return reports.top_regions(monthly_summary(spark, root))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with the highest revenue."""
     return reports.top_products(product_summary(spark, root))
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders and profit per calendar month."""
     return reports.monthly_trend(monthly_summary(spark, root))
 
 
 def segment_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders, customer-months and mean order value per segment."""
     return reports.segment_performance(segment_summary(spark, root))
 
 
 def top_stores(spark: SparkSession, root: str) -> DataFrame:
+    """The five store and buyer-region rows with the highest sales."""
     return reports.top_stores(store_summary(spark, root))
 
 
 def payment_breakdown_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """The fan-out payment report: segment totals joined to sales by region."""
     silver = _silver(spark, root)
     return reports.payment_breakdown_fanout(marts.segment_summary(silver), silver)
 
 
 def payment_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """True revenue, orders and mean order value per payment method."""
     return reports.payment_breakdown(_silver(spark, root))
 
 
 def running_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue with a running total across years."""
     return reports.running_revenue(monthly_summary(spark, root))
 
 
 def top_category_per_region(spark: SparkSession, root: str) -> DataFrame:
+    """The leading product category of each customer region, ties kept."""
     return reports.top_category_per_region(_silver(spark, root))
 
 
 
 def line_pricing(spark: SparkSession, root: str) -> DataFrame:
+    """Discount, tax and final amount of each sale line priced from its promotion's percent."""
     return analytics.line_pricing(clean_sales(spark, root), read_table(spark, root, "promotions"))
 
 
@@ -178,30 +206,37 @@ _CHECKED = tuple(CRITICAL_COLUMNS)
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls per critical column of each raw table."""
     return quality.null_counts(read_tables(spark, root, _CHECKED))
 
 
 def duplicate_key_count(spark: SparkSession, root: str) -> DataFrame:
+    """Surplus rows per key of each raw table."""
     return quality.duplicate_key_count(read_tables(spark, root, _CHECKED))
 
 
 def empty_check(spark: SparkSession, root: str) -> DataFrame:
+    """Which raw tables have no rows."""
     return quality.empty_check(read_tables(spark, root, (*_CHECKED, "raw_sales_feed")))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quality verdict per raw table: nulls or emptiness fail, duplicate keys warn."""
     return quality.quality_report(read_tables(spark, root, _CHECKED))
 
 
 def quality_report_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Strict verdict on sales, customers and products: nulls or duplicate keys fail."""
     return quality.quality_report_strict(read_tables(spark, root, quality.STRICT_TABLES))
 
 
 def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct values of each foreign key that have no parent row."""
     return quality.orphan_key_report(read_tables(spark, root, _CHECKED))
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of every table in the bronze, silver and gold layers."""
     raw = read_tables(spark, root, (*STAR_TABLES, "raw_sales_feed"))
     silver = enrich.enrich_raw(raw)
     silver_tables = {
@@ -228,20 +263,24 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw sales version cleaning drops, with the first rule it breaks."""
     return analytics.sales_quarantine(read_table(spark, root, "sales_transactions"))
 
 
 def late_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales versions that landed more than a week after the sale date."""
     return analytics.late_sales_report(read_table(spark, root, "sales_transactions"))
 
 
 def return_refund_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Approved returns that disagree with their sale."""
     return analytics.return_refund_audit(
         clean_returns(spark, root), read_table(spark, root, "sales_transactions")
     )
 
 
 def price_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Products sold at a price other than their list price."""
     return analytics.price_mismatch_report(clean_sales(spark, root), clean_products(spark, root))
 
 
@@ -249,18 +288,22 @@ def price_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_feed_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The flat export as text with missing-value tokens as nulls."""
     return flat_feed.scan_flat_feed(read_table(spark, root, "raw_sales_feed"))
 
 
 def clean_flat_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The flat export deduplicated, parsed, checked and enriched with commission, tax and band."""
     return flat_feed.clean_flat_sales(flat_feed_scan(spark, root))
 
 
 def flat_region_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, mean amount, commission and rows per region of the cleaned flat feed."""
     return flat_feed.flat_region_summary(clean_flat_sales(spark, root))
 
 
 def flat_invariant_check(spark: SparkSession, root: str) -> DataFrame:
+    """Checks the cleaned flat feed before writing; fails on any violation."""
     clean = clean_flat_sales(spark, root)
     return quality.assert_invariants(
         clean,
@@ -270,6 +313,7 @@ def flat_invariant_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the flat feed left after each cleaning stage."""
     return flat_feed.cleaning_funnel(flat_feed_scan(spark, root))
 
 
@@ -277,18 +321,21 @@ def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """A calendar from the first to the last clean sale date."""
     return calendar.date_dimension(
         clean_sales(spark, root), calendar.holiday_dates(read_table(spark, root, "date_dim"))
     )
 
 
 def date_dim_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated dates, wrong attributes and uncovered sale dates of the given calendar."""
     return calendar.date_dim_validation(
         read_table(spark, root, "date_dim"), read_table(spark, root, "sales_transactions")
     )
 
 
 def weekday_holiday_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by day name, weekend and holiday flags."""
     return analytics.weekday_holiday_sales(clean_sales(spark, root), read_table(spark, root, "date_dim"))
 
 
@@ -296,52 +343,64 @@ def weekday_holiday_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_payment_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per segment with a column per payment method."""
     return analytics.segment_payment_pivot(_silver(spark, root))
 
 
 def daily_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales per store with a trailing 7-day moving average."""
     return analytics.daily_store_sales(clean_sales(spark, root))
 
 
 def customer_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases, returns and return rate per customer."""
     return analytics.customer_return_rate(read_table(spark, root, "sales_transactions"))
 
 
 def returns_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, approved returns, refunds and return rate per product."""
     return analytics.returns_by_product(
         read_table(spark, root, "sales_transactions"), clean_returns(spark, root)
     )
 
 
 def net_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly gross revenue, approved refunds and net revenue."""
     return analytics.net_revenue_monthly(clean_sales(spark, root), clean_returns(spark, root))
 
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per buying customer."""
     return analytics.customer_rfm(clean_sales(spark, root))
 
 
 def first_purchase_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers per first-purchase cohort and month since."""
     return analytics.first_purchase_cohorts(clean_sales(spark, root))
 
 
 def promotion_window_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and sales inside and outside each promotion's window."""
     return analytics.promotion_window_sales(clean_sales(spark, root), read_table(spark, root, "promotions"))
 
 
 def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month sales growth per customer region."""
     return analytics.monthly_growth(monthly_summary(spark, root))
 
 
 def top_customers_per_region(spark: SparkSession, root: str) -> DataFrame:
+    """The three highest-spending customers of each region, ties included."""
     return analytics.top_customers_per_region(_silver(spark, root))
 
 
 def co_purchased_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs bought together in at least two baskets."""
     return baskets.co_purchased_pairs(clean_sales(spark, root))
 
 
 def category_region_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Sales rolled up from region, category and year to the grand total."""
     return analytics.category_region_rollup(_silver(spark, root))
 
 
@@ -349,20 +408,24 @@ def category_region_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the raw-to-silver job into a fresh scratch folder; returns the tables written."""
     return jobs.bronze_to_silver(spark, root, scratch_dir(spark, "bronze_to_silver"))
 
 
 def bronze_to_silver_curated(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the curated raw-to-silver job into a fresh scratch folder."""
     return jobs.bronze_to_silver_curated(spark, root, scratch_dir(spark, "bronze_to_silver_curated"))
 
 
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Writes silver, then reads it back and writes the five gold tables."""
     base = scratch_dir(spark, "silver_to_gold")
     jobs.bronze_to_silver(spark, root, f"{base}/silver")
     return jobs.silver_to_gold(spark, f"{base}/silver", f"{base}/gold")
 
 
 def gold_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Writes silver and gold, registers them as views and stores the nine reports."""
     base = scratch_dir(spark, "gold_reports")
     jobs.bronze_to_silver(spark, root, f"{base}/silver")
     jobs.silver_to_gold(spark, f"{base}/silver", f"{base}/gold")
@@ -370,14 +433,17 @@ def gold_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Raw tables to silver, gold and reports in one run."""
     return jobs.end_to_end_refresh(spark, root, scratch_dir(spark, "end_to_end_refresh"))
 
 
 def flat_sales_etl(spark: SparkSession, root: str) -> DataFrame:
+    """The flat-feed job: clean, check, write CSV and Parquet and the region summary."""
     return jobs.flat_sales_etl(spark, jobs.read_flat_feed(spark, root), scratch_dir(spark, "flat_sales_etl"))
 
 
 def silver_partition_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Writes silver sales partitioned by year and month and counts each partition read back."""
     return jobs.silver_partition_layout(
         spark, _silver(spark, root), scratch_dir(spark, "silver_partition_layout") + "/sales"
     )
@@ -387,18 +453,22 @@ def silver_partition_layout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
     return approx.approx_monthly_customers(clean_sales(spark, root))
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile order value per category."""
     return approx.approx_order_value_quantiles(_silver(spark, root))
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated top twenty products by units from mergeable summaries."""
     return approx.approx_top_products(clean_sales(spark, root))
 
 
 def stratified_sales_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible 1% sample of silver sales within each region."""
     return approx.stratified_sales_sample(_silver(spark, root))
 
 
@@ -406,14 +476,17 @@ def stratified_sales_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_dim_scd1(spark: SparkSession, root: str) -> DataFrame:
+    """Latest version of every customer."""
     return history.scd1_merge(None, read_table(spark, root, "customers"))
 
 
 def customer_dim_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Customer history with validity intervals and a current flag."""
     return history.scd2_merge(None, read_table(spark, root, "customers"))
 
 
 def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids linked by a shared email or phone, grouped transitively."""
     return identity.customer_identity_groups(read_table(spark, root, "customers"))
 
 
@@ -427,6 +500,7 @@ def _await(query) -> None:
 
 
 def incremental_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the sales table into a bronze table by landing date, dropping re-deliveries."""
     base = scratch_dir(spark, "incremental_sales_ingest")
     sales = stream_sources.landed_sales(spark, stream_sources.table_glob(root, "sales_transactions"))
     _await(stream_jobs.start_incremental_sales_ingest(sales, f"{base}/table", f"{base}/checkpoint"))
@@ -441,10 +515,12 @@ def _first_arrivals_table(spark: SparkSession, root: str, base: str) -> DataFram
 
 
 def stream_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the first arrival of every sale id into a table."""
     return _first_arrivals_table(spark, root, scratch_dir(spark, "stream_sales_dedup"))
 
 
 def stream_daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Streams completed first arrivals into daily revenue per store."""
     base = scratch_dir(spark, "stream_daily_store_revenue")
     sales = stream_sources.landed_sales(spark, stream_sources.table_glob(root, "sales_transactions"))
     _await(stream_jobs.start_daily_store_revenue(sales, f"{base}/log", f"{base}/checkpoint"))
@@ -452,6 +528,7 @@ def stream_daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_landing_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Streams hourly landing volume, late rows and undated rows."""
     base = scratch_dir(spark, "stream_landing_monitor")
     sales = stream_sources.landed_sales(spark, stream_sources.table_glob(root, "sales_transactions"))
     _await(stream_jobs.start_landing_monitor(sales, f"{base}/log", f"{base}/checkpoint"))
@@ -459,6 +536,7 @@ def stream_landing_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_returns_match(spark: SparkSession, root: str) -> DataFrame:
+    """Streams returns matched to their sale's first arrival within 90 days."""
     base = scratch_dir(spark, "stream_returns_match")
     first = _first_arrivals_table(spark, root, base)
     returns = stream_sources.landed_returns(spark, stream_sources.table_glob(root, "sale_returns"))
@@ -467,6 +545,7 @@ def stream_returns_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_sales_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Streams landed sales into a silver table merged by sale id."""
     base = scratch_dir(spark, "silver_sales_upsert")
     raw = read_tables(spark, root, ("customers", "products", "stores", "regions", "promotions"))
     dims = {
@@ -485,10 +564,12 @@ def silver_sales_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Behavioural customer segments from recency, frequency and spend."""
     return ml.customer_kmeans_segments(clean_sales(spark, root))
 
 
 def return_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Return probability of recent sales from a model trained on earlier ones."""
     raw = read_tables(spark, root, ("sales_transactions", "customers", "products", "stores", "promotions"))
     features = ml.return_features(
         raw["sales_transactions"], raw["customers"], raw["products"], raw["stores"], raw["promotions"]
@@ -497,10 +578,12 @@ def return_risk_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units forecast per category for the quarter after the cutoff."""
     return ml.monthly_demand_forecast(clean_sales(spark, root), clean_products(spark, root))
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten recommended products per active customer."""
     return ml.product_recommendations(clean_sales(spark, root), clean_customers(spark, root))
 
 
@@ -508,8 +591,10 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Approved returns and refunds per reason and month."""
     return analytics.return_reason_summary(clean_returns(spark, root))
 
 
 def store_margin_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Cost-based margin per store and product category."""
     return analytics.store_margin_by_category(_silver(spark, root))
