@@ -56,3 +56,20 @@ def test_flat_sales_etl_writes_nothing_when_cleaning_fails(spark):
     except Exception:
         pass
     assert not os.path.exists(dst)
+
+
+def test_refresh_stops_at_failing_stage_and_keeps_later_layers(spark):
+    base = tempfile.mkdtemp(prefix="refresh-")
+    first = {(r["layer"], r["table_name"]): r["row_count"] for r in jobs.end_to_end_refresh(spark, ROOT, base).collect()}
+    assert {layer for layer, _ in first} == {"silver", "gold", "report"}
+    gold_before = rows_of_spark(spark.read.parquet(f"{base}/gold/monthly_summary"))
+    missing_input = os.path.join(tempfile.mkdtemp(prefix="empty-"), "nothing-here")
+    try:
+        jobs.end_to_end_refresh(spark, missing_input, base)
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    assert rows_of_spark(spark.read.parquet(f"{base}/gold/monthly_summary")) == gold_before
+    again = {(r["layer"], r["table_name"]): r["row_count"] for r in jobs.end_to_end_refresh(spark, ROOT, base).collect()}
+    assert again == first
