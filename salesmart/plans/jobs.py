@@ -65,15 +65,16 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
-def bronze_to_silver(spark: SparkSession, src: str, dst: str) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, src: str, dst: str, fmt: str = "parquet") -> DataFrame:
     """Raw star tables to the silver layer.
 
     Checks every raw table (stored as ``_quality/quality_report``), keeps the
     sales versions cleaning drops (``_quarantine/sales``), writes enriched
     sales partitioned by year and month and six cleaned side tables.
-    Promotions are joined but not written.
+    Promotions are joined but not written.  ``fmt`` is the bronze format
+    (``parquet`` or ``csv``).
     """
-    raw = read_tables(spark, src, STAR_TABLES)
+    raw = read_tables(spark, src, STAR_TABLES, fmt)
     write_parquet(quality.quality_report(raw), _path(dst, "_quality/quality_report"))
     write_parquet(analytics.sales_quarantine(raw["sales_transactions"]), _path(dst, "_quarantine/sales"))
 
@@ -93,12 +94,12 @@ def bronze_to_silver(spark: SparkSession, src: str, dst: str) -> DataFrame:
     return _materialize(_counts(spark, written))
 
 
-def bronze_to_silver_curated(spark: SparkSession, src: str, dst: str) -> DataFrame:
+def bronze_to_silver_curated(spark: SparkSession, src: str, dst: str, fmt: str = "parquet") -> DataFrame:
     """The curated variant: strict checks, curated cleaning and the 32-column sales table.
 
     Regions, promotions and the calendar are passed through unchanged.
     """
-    raw = read_tables(spark, src, STAR_TABLES)
+    raw = read_tables(spark, src, STAR_TABLES, fmt)
     write_parquet(quality.quality_report_strict(raw), _path(dst, "_quality/quality_report_strict"))
 
     sales = enrich.enrich_raw_curated(raw)
@@ -169,7 +170,7 @@ def gold_reports(spark: SparkSession, silver: str, gold: str, out: str) -> DataF
     return _materialize(_counts(spark, {name: _path(out, name) for name in REPORTS}))
 
 
-def end_to_end_refresh(spark: SparkSession, src: str, dst: str) -> DataFrame:
+def end_to_end_refresh(spark: SparkSession, src: str, dst: str, fmt: str = "parquet") -> DataFrame:
     """Raw tables to silver, gold and reports in one run; a failing stage stops the run.
 
     Stages run in order and each writes only its own layer, so when a stage
@@ -177,7 +178,7 @@ def end_to_end_refresh(spark: SparkSession, src: str, dst: str) -> DataFrame:
     """
     silver, gold, out = _path(dst, "silver"), _path(dst, "gold"), _path(dst, "reports")
     stages = [
-        ("silver", lambda: bronze_to_silver(spark, src, silver)),
+        ("silver", lambda: bronze_to_silver(spark, src, silver, fmt)),
         ("gold", lambda: silver_to_gold(spark, silver, gold)),
         ("report", lambda: gold_reports(spark, silver, gold, out)),
     ]
@@ -189,7 +190,7 @@ def end_to_end_refresh(spark: SparkSession, src: str, dst: str) -> DataFrame:
 
 
 def flat_sales_etl(spark: SparkSession, feed: DataFrame, dst: str) -> DataFrame:
-    """The flat-feed job on an already read feed (text columns).
+    """The flat-feed job on an already read feed (text columns, e.g. from ``read_flat_feed_csv``).
 
     Missing-value tokens become nulls, the rows are cleaned, the invariants
     are checked before anything is written (a violation raises), then the

@@ -46,5 +46,15 @@ def read_partitioned_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a folder of headered CSV parts (no row index is written)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Replace a folder of headered CSV parts (no row index is written).
+
+    Leading and trailing spaces are kept (Spark's CSV writer trims them by
+    default), so padded text such as ``'Completed '`` reads back unchanged.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

@@ -31,9 +31,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_tables(
-    spark: SparkSession, root: str, names: Iterable[str] = schemas.STAR_TABLES
+    spark: SparkSession, root: str, names: Iterable[str] = schemas.STAR_TABLES, fmt: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Read several raw tables into a dict keyed by table name."""
+    """Read several raw tables into a dict keyed by table name.
+
+    ``fmt="csv"`` reads a bronze landing of headered CSV folders
+    (``<root>/<name>/``) with the same declared schemas.
+    """
+    if fmt == "csv":
+        return {name: read_csv_table(spark, table_path(root, name, "csv"), name) for name in names}
     return {name: read_table(spark, root, name) for name in names}
 
 

@@ -73,3 +73,16 @@ def test_refresh_stops_at_failing_stage_and_keeps_later_layers(spark):
     assert rows_of_spark(spark.read.parquet(f"{base}/gold/monthly_summary")) == gold_before
     again = {(r["layer"], r["table_name"]): r["row_count"] for r in jobs.end_to_end_refresh(spark, ROOT, base).collect()}
     assert again == first
+
+
+def test_csv_bronze_gives_the_same_silver(spark):
+    from salesmart.schemas import STAR_TABLES
+    from salesmart.sources import read_table, write_csv
+
+    small = sf_dir("sf0.001")
+    bronze = tempfile.mkdtemp(prefix="bronze-csv-")
+    for name in STAR_TABLES:
+        write_csv(read_table(spark, small, name), os.path.join(bronze, name))
+    from_csv = rows_of_spark(jobs.bronze_to_silver(spark, bronze, tempfile.mkdtemp(prefix="s-"), fmt="csv"))
+    from_parquet = rows_of_spark(jobs.bronze_to_silver(spark, small, tempfile.mkdtemp(prefix="s-")))
+    assert from_csv == from_parquet
