@@ -48,7 +48,6 @@ def read_flat_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
-        .option("nullValue", None)
         .schema(RAW_SALES_FEED)
         .csv(path)
     )

@@ -36,10 +36,12 @@ from salesmart.sources.tables import read_table, read_tables
 
 
 def _raw(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    """The named raw tables under ``root``."""
     return read_tables(spark, root, names)
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched silver sales computed from the raw tables under ``root``."""
     raw = _raw(spark, root, "sales_transactions", "customers", "products", "stores", "regions", "promotions")
     return enrich.enrich_raw(raw)
 
@@ -494,6 +496,7 @@ def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _await(query) -> None:
+    """Wait for a run-until-caught-up stream and surface its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -509,6 +512,7 @@ def incremental_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _first_arrivals_table(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Run the first-arrival stream over the sales table into ``base`` and read its table."""
     sales = stream_sources.landed_sales(spark, stream_sources.table_glob(root, "sales_transactions"))
     _await(stream_jobs.start_sales_dedup(sales, f"{base}/first_arrivals", f"{base}/checkpoint_dedup"))
     return spark.read.parquet(f"{base}/first_arrivals").select(*SALES_TRANSACTIONS.fieldNames())
