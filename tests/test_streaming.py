@@ -178,3 +178,21 @@ def test_silver_upsert_equals_batch_enrichment(spark):
     assert sorted(r["sale_id"] for r in got.collect()) == [2, 3, 4, 6]
     march = spark.read.parquet(f"{base}/silver/sales").where("year = 2024 AND month = 3")
     assert march.count() == 0
+
+
+def test_silver_upsert_replayed_batch_changes_nothing(spark):
+    dims = _dims(spark)
+    base = tempfile.mkdtemp(prefix="upsert-replay-")
+    merge = upsert.SilverSalesUpsert(dims, base, buckets=4)
+    batches = [spark.createDataFrame(b, schemas.SALES_TRANSACTIONS) for b in BATCHES]
+    merge(batches[0], 0)
+    merge(batches[1], 1)
+    once = rows(upsert.read_silver(spark, base))
+    merge(batches[1], 1)  # the same micro-batch delivered again after a restart
+    assert rows(upsert.read_silver(spark, base)) == once
+    merge(batches[2], 2)
+    want = enrich.enrich_sales(
+        cleaning.clean_sales(all_rows(spark)), dims["customers"], dims["products"], dims["stores"],
+        dims["regions"], dims["promotions"],
+    )
+    assert rows(upsert.read_silver(spark, base)) == rows(want)
