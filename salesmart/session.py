@@ -19,11 +19,16 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state (first-arrival and re-delivery dedup) lives on local disk, not the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def build_session(master: str | None = None, app_name: str = "salesmart", **conf: str) -> SparkSession:
-    """A session with the settings the operators assume (AQE on, UTC session time zone)."""
+    """A session with the recommended settings: AQE with skew-join splitting, UTC session time zone
+    and the RocksDB state store for streams.  Results do not depend on the time zone."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
