@@ -7,6 +7,7 @@
     python -m salesmart refresh SRC DST [--csv]
     python -m salesmart flat-etl FEED_CSV DST
     python -m salesmart query NAME ROOT OUT
+    python -m salesmart explain NAME ROOT
 
 Spark settings come from the usual ``spark-submit`` / ``SPARK_CONF`` mechanisms;
 set ``spark.checkpoint.dir`` to a shared folder on a cluster.
@@ -44,6 +45,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("name")
     p.add_argument("root")
     p.add_argument("out")
+    p = sub.add_parser("explain", help="print the formatted physical plan of a query")
+    p.add_argument("name")
+    p.add_argument("root")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -64,6 +68,9 @@ def main(argv: list[str] | None = None) -> None:
         query = getattr(queries, args.name, None)
         if query is None or args.name.startswith("_"):
             parser.error(f"unknown query {args.name}")
+        if args.command == "explain":
+            query(spark, args.root).explain("formatted")
+            return
         write_parquet(query(spark, args.root), args.out)
         result = spark.read.parquet(args.out).groupBy().count()
     result.show(100, truncate=False)
