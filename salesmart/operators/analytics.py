@@ -497,3 +497,33 @@ def store_margin_by_category(silver: DataFrame) -> DataFrame:
         F.col("cost_value").cast(SUMS).alias("cost_value"),
         as_double(margin).alias("margin_pct"),
     )
+
+
+def customer_lifetime_value(clean_sales: DataFrame, clean_returns: DataFrame) -> DataFrame:
+    """Per buying customer: revenue, approved refunds on their sales, net value and tenure.
+
+    Refunds are matched to the customer's clean sales by sale id (summed per
+    sale first, so a heavily returned sale travels as one row).  Tenure is
+    whole calendar months from the first dated purchase to the latest sale
+    date of all clean sales (a scalar subquery); null when the customer has
+    no dated purchase.
+    """
+    as_of = clean_sales.select(F.max("sale_date")).scalar()
+    refunds = clean_returns.groupBy("sale_id").agg(F.sum("refund_amount").alias("refund"))
+    joined = clean_sales.select("sale_id", "customer_id", "sale_date", "final_amount").join(
+        refunds, "sale_id", "left"
+    )
+    agg = joined.groupBy("customer_id").agg(
+        F.min("sale_date").alias("first_purchase"),
+        F.sum("final_amount").alias("revenue"),
+        F.coalesce(F.sum("refund"), F.lit(0)).alias("refunds"),
+    )
+    months = (F.year(as_of) - F.year("first_purchase")) * 12 + F.month(as_of) - F.month("first_purchase")
+    return agg.select(
+        "customer_id",
+        "first_purchase",
+        months.cast("int").alias("tenure_months"),
+        F.col("revenue").cast(SUMS).alias("revenue"),
+        F.col("refunds").cast(SUMS).alias("refunds"),
+        (F.col("revenue") - F.col("refunds")).cast(SUMS).alias("net_value"),
+    )

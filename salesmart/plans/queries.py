@@ -602,3 +602,8 @@ def return_reason_summary(spark: SparkSession, root: str) -> DataFrame:
 def store_margin_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Cost-based margin per store and product category."""
     return analytics.store_margin_by_category(_silver(spark, root))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, approved refunds, net value and tenure per buying customer."""
+    return analytics.customer_lifetime_value(clean_sales(spark, root), clean_returns(spark, root))
