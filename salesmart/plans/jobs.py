@@ -65,6 +65,12 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
+def quarantine_sales(spark: SparkSession, raw_sales: DataFrame, path: str) -> DataFrame:
+    """Write every sales version cleaning drops, with its reason, to a quarantine table; read it back."""
+    write_parquet(analytics.sales_quarantine(raw_sales), path)
+    return spark.read.parquet(path)
+
+
 def bronze_to_silver(spark: SparkSession, src: str, dst: str, fmt: str = "parquet") -> DataFrame:
     """Raw star tables to the silver layer.
 
@@ -76,7 +82,7 @@ def bronze_to_silver(spark: SparkSession, src: str, dst: str, fmt: str = "parque
     """
     raw = read_tables(spark, src, STAR_TABLES, fmt)
     write_parquet(quality.quality_report(raw), _path(dst, "_quality/quality_report"))
-    write_parquet(analytics.sales_quarantine(raw["sales_transactions"]), _path(dst, "_quarantine/sales"))
+    quarantine_sales(spark, raw["sales_transactions"], _path(dst, "_quarantine/sales"))
 
     sales = enrich.enrich_raw(raw)
     write_partitioned_parquet(sales, _path(dst, "sales"))

@@ -265,8 +265,9 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw sales version cleaning drops, with the first rule it breaks."""
-    return analytics.sales_quarantine(read_table(spark, root, "sales_transactions"))
+    """Every raw sales version cleaning drops, with the first rule it breaks, stored as a quarantine table."""
+    path = scratch_dir(spark, "sales_quarantine") + "/quarantine"
+    return jobs.quarantine_sales(spark, read_table(spark, root, "sales_transactions"), path)
 
 
 def late_sales_report(spark: SparkSession, root: str) -> DataFrame:
