@@ -55,12 +55,7 @@ def broadcast_if_small(df: DataFrame, budget: int | None = None) -> DataFrame:
     undercounts compressed data) nor anything else broadcasts it; the join
     then shuffles both sides and AQE splits skewed keys.
     """
-    spark = df.sparkSession
-    limit = broadcast_budget(spark) if budget is None else budget
-    if limit <= 0:
-        return df.hint("merge")
-    rows = df.count()
-    return F.broadcast(df) if rows * estimated_row_bytes(df) <= limit else df.hint("merge")
+    return broadcast_all_if_small([df], budget)[0]
 
 
 def broadcast_all_if_small(dims: list[DataFrame], budget: int | None = None) -> list[DataFrame]:
