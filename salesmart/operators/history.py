@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.dedup import latest_version
+from salesmart.sources.sinks import path_exists
 
 KEY = "customer_id"
 ORDER = "updated_at"
@@ -65,3 +66,46 @@ def scd2_merge(history: DataFrame | None, incoming: DataFrame) -> DataFrame:
     rebuilt = scd2_build(old.unionByName(incoming.select(*attrs, ORDER)))
     untouched = history.join(touched, KEY, "left_anti")
     return untouched.unionByName(rebuilt)
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int")
+
+
+def _merge_into_table(incoming: DataFrame, table: str, staging: str, merge, buckets: int) -> DataFrame:
+    """Apply ``merge(current_rows_or_None, incoming)`` to a table partitioned by a hash bucket of customer_id.
+
+    Only the buckets of the incoming customers are read, merged, staged and
+    then replaced (dynamic partition overwrite); the rest of the table is
+    not touched.  Staging first keeps the read and the overwrite in
+    separate jobs, and a rerun recomputes the same staged rows.
+    """
+    spark = incoming.sparkSession
+    incoming = incoming.withColumn("_bucket", _bucket(buckets))
+    current = None
+    if path_exists(spark, table):
+        touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
+        current = spark.read.parquet(table).where(F.col("_bucket").isin(touched)).drop("_bucket")
+    merged = merge(current, incoming.drop("_bucket")).withColumn("_bucket", _bucket(buckets))
+    merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket")
+        .parquet(table)
+    )
+    return spark.read.parquet(table).drop("_bucket")
+
+
+def upsert_scd1_table(incoming: DataFrame, table: str, staging: str, buckets: int = 64) -> DataFrame:
+    """Upsert customer versions into a stored type 1 dimension; returns the table as stored."""
+    out = _merge_into_table(incoming, table, staging, scd1_merge, buckets)
+    return out.select(*incoming.columns)
+
+
+def merge_scd2_table(incoming: DataFrame, table: str, staging: str, buckets: int = 64) -> DataFrame:
+    """Merge customer versions into a stored type 2 history table; returns the table as stored."""
+    out = _merge_into_table(incoming, table, staging, scd2_merge, buckets)
+    attrs = _attribute_columns(incoming)
+    return out.select(*attrs, "valid_from", "valid_to", "is_current")

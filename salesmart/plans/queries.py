@@ -479,13 +479,15 @@ def stratified_sales_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_dim_scd1(spark: SparkSession, root: str) -> DataFrame:
-    """Latest version of every customer."""
-    return history.scd1_merge(None, read_table(spark, root, "customers"))
+    """Latest version of every customer, upserted into a stored dimension table."""
+    base = scratch_dir(spark, "customer_dim_scd1")
+    return history.upsert_scd1_table(read_table(spark, root, "customers"), f"{base}/dim", f"{base}/staging")
 
 
 def customer_dim_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Customer history with validity intervals and a current flag."""
-    return history.scd2_merge(None, read_table(spark, root, "customers"))
+    """Customer history with validity intervals and a current flag, merged into a stored table."""
+    base = scratch_dir(spark, "customer_dim_scd2")
+    return history.merge_scd2_table(read_table(spark, root, "customers"), f"{base}/history", f"{base}/staging")
 
 
 def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (Hadoop) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet table (Snappy compressed)."""
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)

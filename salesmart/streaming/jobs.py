@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.columns import utc_date
 from salesmart.schemas import SALES_TRANSACTIONS
-from salesmart.streaming.sinks import path_exists, read_upsert_log, upsert_writer, write_upsert_batch
+from salesmart.sources.sinks import path_exists
+from salesmart.streaming.sinks import read_upsert_log, upsert_writer, write_upsert_batch
 
 DEFAULT_WATERMARK = "1 day"
 

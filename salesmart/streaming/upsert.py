@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.cleaning import clean_sales
 from salesmart.operators.dedup import latest_version
 from salesmart.operators.enrich import ENRICHED_COLUMNS, enrich_sales
-from salesmart.streaming.sinks import path_exists
+from salesmart.sources.sinks import path_exists
 
 PARTITIONS = ("year", "month")
 

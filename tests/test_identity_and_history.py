@@ -107,3 +107,21 @@ def test_scd2_incremental_equals_full_load(spark):
     incremental = history.scd2_merge(history.scd2_merge(None, early), late)
     con = duck_for(sf_dir("sf0.01"))
     assert_same_rows(incremental, con, reference_sql("customer_dim_scd2"))
+
+
+def test_stored_dimensions_take_increments_and_reruns(spark):
+    import tempfile
+
+    customers = read_table(spark, sf_dir("sf0.01"), "customers")
+    cut = dt.datetime(2024, 6, 1, tzinfo=UTC)
+    early, late = customers.where(customers.updated_at < cut), customers.where(customers.updated_at >= cut)
+    con = duck_for(sf_dir("sf0.01"))
+    base = tempfile.mkdtemp(prefix="dims-")
+    history.upsert_scd1_table(early, f"{base}/d1", f"{base}/s1a", buckets=4)
+    history.upsert_scd1_table(late, f"{base}/d1", f"{base}/s1b", buckets=4)
+    stored = history.upsert_scd1_table(early, f"{base}/d1", f"{base}/s1c", buckets=4)  # an old batch again
+    assert_same_rows(stored, con, reference_sql("customer_dim_scd1"))
+    history.merge_scd2_table(early, f"{base}/d2", f"{base}/s2a", buckets=4)
+    history.merge_scd2_table(late, f"{base}/d2", f"{base}/s2b", buckets=4)
+    stored2 = history.merge_scd2_table(late, f"{base}/d2", f"{base}/s2c", buckets=4)  # rerun
+    assert_same_rows(stored2, con, reference_sql("customer_dim_scd2"))
