@@ -61,3 +61,24 @@ def test_rank_filters_use_partial_group_limits(spark):
     plan = queries.top_customers_per_region(spark, ROOT)
     plan.collect()
     assert "WindowGroupLimit" in plan_of(plan)
+
+
+def test_dedup_prunes_columns_and_limits_before_the_shuffle(spark):
+    df = queries.customer_return_rate(spark, ROOT)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<sale_id:bigint,customer_id:bigint,sale_status:string,ingest_ts:timestamp>" in plan
+    df.collect()
+    executed = plan_of(df)
+    assert "WindowGroupLimit" in executed and "Partial" in executed
+
+
+def test_broadcast_budget_parsing(spark):
+    from salesmart.operators.enrich import broadcast_budget
+
+    original = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for value, expected in (("10485760", 10485760), ("10MB", 10 * 1024**2), ("1g", 1024**3), ("-1", -1)):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", value)
+            assert broadcast_budget(spark) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", original)
