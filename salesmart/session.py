@@ -8,7 +8,6 @@ it when it is unset.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,8 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Uses the folder already set on the context, else ``spark.checkpoint.dir``.
-    Only a local-mode session (one machine) without either gets a fresh
-    temporary folder; a cluster session without a shared folder is an error,
+    A local-mode session (one machine) without either uses a new folder under
+    its warehouse; a cluster session without a shared folder is an error,
     because executors cannot share a machine-local path.
     """
     jsc = spark.sparkContext._jsc
@@ -54,7 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(configured)
         return jsc.sc().getCheckpointDir().get()
     if spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/checkpoints")
         return jsc.sc().getCheckpointDir().get()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)"
