@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language, mixing, near_duplicates as near_duplicate, packing, sharding
+from . import exact_dedup, language, language_model, mixing, near_duplicates as near_duplicate, neighbours, packing, quality, sharding, surrogates
 from .storage import stored
 
 SHARDS = 24
@@ -62,3 +62,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its group of texts that share at least 80% of their five-word sequences."""
     return near_duplicate.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose id is divisible by 20."""
+    rows = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), 20)
+
+
+def private_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their personal data replaced by surrogates.
+
+    The key is a fixed demonstration value, so that runs agree; pass a secret
+    one to ``surrogates.with_surrogates`` for data that leaves the house.
+    """
+    return surrogates.with_surrogates(_table(spark, data_dir, "documents"), b"demonstration")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    scores = language_model.scored(docs, ~_held_out(7, 2))
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scores.select("doc_id", _held_out(7, 2).alias("held_out"), *columns)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned without labels, and whether to keep it."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.quality_scores(docs, quality.fit_quality(docs))
