@@ -60,13 +60,16 @@ class EliasFano:
         # Values with one upper part lie between its zero and the zero before.
         end = self._select(0, upper) - upper
         at = np.where(upper > 0, self._select(0, np.maximum(upper - 1, 0)) - upper + 1, 0)
-        open_ = np.flatnonzero(at < end)
-        while len(open_):
-            here = self.low[at[open_]].astype(np.uint64)
-            out[inside[open_[here == low[open_]]]] = at[open_[here == low[open_]]]
-            open_ = open_[here < low[open_]]
-            at[open_] += 1
-            open_ = open_[at[open_] < end[open_]]
+        last, open_ = end.copy(), np.flatnonzero(at < end)
+        while len(open_):  # binary search by the lower bits
+            middle = (at[open_] + last[open_]) // 2
+            less = self.low[middle] < low[open_]
+            at[open_[less]] = middle[less] + 1
+            last[open_[~less]] = middle[~less]
+            open_ = open_[at[open_] < last[open_]]
+        rest = np.flatnonzero(at < end)
+        rest = rest[self.low[at[rest]] == low[rest]]
+        out[inside[rest]] = at[rest]
         return out
 
 
