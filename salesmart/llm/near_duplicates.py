@@ -8,10 +8,11 @@ Every pair of texts that reaches the threshold is found.  The steps:
    hash range is split into more parts than that, so at least one part holds
    the same elements in both: sets are listed by the content of each part.
 3. Within a list, sizes and coarse counts rule out most pairs.  The remaining
-   ones are verified by prefix trees.  First each node is compared with one
-   other of its list; what is then connected needs no more comparisons, so
-   a large group of near copies costs one comparison per member and not one
-   per pair.  After that all pairs between different components are compared.
+   ones are verified by prefix trees, in three steps: each node with one other
+   of its lists, then one pair for each two components that share a list, then
+   all pairs between different components.  What is connected needs no more
+   comparisons, so a large group of near copies costs a few comparisons per
+   member and not one per pair.
 """
 
 from __future__ import annotations
@@ -216,20 +217,24 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tab
         yield pa.concat_tables(held)
 
 
-def _candidates(lists: DataFrame, nodes: DataFrame, percent: int, first: bool) -> DataFrame:
-    """Pairs a < b of one list that may reach the threshold and are not connected yet.
+def _candidates(lists: DataFrame, nodes: DataFrame, percent: int, step: str) -> DataFrame:
+    """Pairs a < b of one list that may reach the threshold and lie in different components.
 
-    On the first call each node is paired with one other node at most in each
-    chunk of a list.  Long lists are compared chunk by chunk: then only with the
-    first chunk, later each with each.
+    Step ``one`` gives each node one partner at most in each list, and ``some``
+    gives each two components one pair in each task.  Lists with pairs that
+    ``some`` held back come as rows with only their list_id; ``all`` gives every
+    pair.  Long lists are compared chunk by chunk: with the first chunk in step
+    ``one``, otherwise each with each.
     """
     chunks = lists.groupBy("list_id").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
     own = F.pmod(F.xxhash64("node"), "chunks").cast("int")
-    others = F.when(own == 0, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array(F.lit(0), own)) if first else F.sequence(F.lit(0), F.col("chunks") - 1)
+    others = F.sequence(F.lit(0), F.col("chunks") - 1)
+    if step == "one":
+        others = F.when(own == 0, others).otherwise(F.array(F.lit(0)))
     blocks = (
         lists.join(chunks, "list_id")
         .withColumn("own", own)
-        .withColumn("other", F.explode(F.array_distinct(others)))
+        .withColumn("other", F.explode(others))
         .select("list_id", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node")
         .join(nodes, "node")
         .repartition("list_id", "x", "y")
@@ -237,7 +242,8 @@ def _candidates(lists: DataFrame, nodes: DataFrame, percent: int, first: bool) -
     )
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: set[tuple[int, int]] = set()
+        found: set[tuple] = set()
+        joined: set[tuple] = set()
         for run in _runs(batches, ["list_id", "x", "y"]):
             ids, n, component = (run[c].to_numpy() for c in ("node", "n", "component"))
             counts = np.frombuffer(b"".join(run["counts"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
@@ -246,14 +252,25 @@ def _candidates(lists: DataFrame, nodes: DataFrame, percent: int, first: bool) -
                 if len(near):
                     differ = np.abs(counts[near] - counts[i]).sum(1)
                     near = near[(100 + percent) * differ <= (100 - percent) * (n[near] + n[i])]
-                found.update((int(ids[j]), int(ids[i])) for j in (near[:1] if first else near))
+                for j in near[:1] if step == "one" else near:
+                    if step == "some":
+                        both = (component[j], component[i]) if component[j] < component[i] else (component[i], component[j])
+                        if both in joined:
+                            found.add((None, None, run["list_id"][0].as_py()))
+                            continue
+                        joined.add(both)
+                    found.add((int(ids[j]), int(ids[i]), None))
             if len(found) > 100_000:
-                yield _table(["a", "b"], *map(list, zip(*found)))
+                yield _pairs(found)
                 found = set()
         if found:
-            yield _table(["a", "b"], *map(list, zip(*found)))
+            yield _pairs(found)
 
-    return blocks.mapInArrow(pair, "a long, b long").distinct()
+    return blocks.mapInArrow(pair, "a long, b long, list_id long").distinct()
+
+
+def _pairs(found: set[tuple]) -> pa.RecordBatch:
+    return _table(["a", "b", "list_id"], *(pa.array(c, pa.int64()) for c in zip(*found)))
 
 
 FILTER_BITS = 1 << 23
@@ -325,21 +342,26 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = stored(_lists(docs, words, percent, max(least, size // BUCKET_BYTES)), "ngram-lists")
 
-    alone = nodes.withColumn("component", F.col("node"))
-    pairs = stored(_candidates(lists, alone, percent, first=True), "ngram-pairs")
-    links = stored(_verified(docs, pairs, nodes, words, percent), "ngram-links")
-    components = stored(connected_components(links), "ngram-components")
-
-    member = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    member = stored(member, "ngram-members")
-    open_ = lists.join(member.select("node", "component"), "node").groupBy("list_id").agg(
-        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    open_ = open_.where("size > 2 and low != high").select("list_id")
-    more = _candidates(lists.join(open_, "list_id", "left_semi"), member, percent, first=False)
-    more = stored(more.join(pairs, ["a", "b"], "left_anti"), "ngram-pairs")
-    links = links.union(stored(_verified(docs, more, nodes, words, percent), "ngram-links"))
-    components = stored(connected_components(links), "ngram-components")
+    # Alike sets share many lists, so most of them meet in the first or last list of each.
+    ends = lists.groupBy("node").agg(F.array_distinct(F.array(F.min("list_id"), F.max("list_id"))).alias("ids"))
+    links = None
+    components = nodes.select("node", F.col("node").alias("component"))
+    for step in ("one", "some", "all"):
+        some = ends.select(F.explode("ids").alias("list_id"), "node") if step == "one" else lists
+        member = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        member = stored(member, "ngram-members")
+        if step != "one":
+            spread = some.join(member.select("node", "component"), "node").groupBy("list_id")
+            open_ = spread.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+            some = some.join(open_.select("list_id"), "list_id", "left_semi")
+        pairs = stored(_candidates(some, member, percent, step), "ngram-pairs")
+        held_back = pairs.where("list_id is not null").select("list_id")
+        if step == "some":
+            lists = stored(lists.join(held_back, "list_id", "left_semi"), "ngram-lists")
+        pairs = pairs.where("a is not null").select("a", "b")
+        found = stored(_verified(docs, pairs, nodes, words, percent), "ngram-links")
+        links = found if links is None else links.union(found)
+        components = stored(connected_components(links), "ngram-components")
 
     of_node = nodes.select("node", "doc_id").join(components, "node")
     least_id = of_node.groupBy("component").agg(F.min("doc_id").alias("least_id"))
