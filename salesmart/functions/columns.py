@@ -6,6 +6,8 @@ whole-stage code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,31 +50,34 @@ def profit_net_of_tax_and_discount(
     return (F.col(final) - F.col(tax) - F.col(discount)).cast(MONEY)
 
 
-def round_half_up(value: Column, places: int = 2) -> Column:
-    """Round half up (away from zero); exact on decimals."""
-    return F.round(value, places)
+def rounded_ratio(numerator: Column, denominator: Column, factor: int = 1, places: int = 2) -> Column:
+    """factor * numerator / denominator rounded half up once; null when the denominator is 0 or null.
 
+    Both have at most two decimal places.  Spark's own decimal division keeps six
+    places of large quotients, and rounding that again can turn a value just
+    below a tie into a tie, so this divides whole numbers.
+    """
+    n, d = numerator.cast("decimal(28,2)"), denominator.cast("decimal(28,2)")
+    whole = F.call_function("div", F.abs(n) * (2 * factor * 10**places) + F.abs(d), F.abs(d) * 2)
+    value = whole.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-places))
+    return F.when(d != 0, F.when((n < 0) != (d < 0), -value).otherwise(value))
 
-def mean_money(value: str | Column, places: int = 2) -> Column:
-    """Exact mean of a decimal column, rounded half up.
 
-    ``sum / count`` keeps the full decimal quotient; Spark's ``avg`` on a
-    decimal already rounds to the input scale plus four, which can turn a
-    value just below a tie into a tie.
-    """
+def mean_money(value: str | Column, places: int = 2) -> Column:
+    """Exact mean of a decimal column, rounded half up once."""
     v = col(value)
-    return F.round(F.sum(v) / F.count(v), places)
+    return rounded_ratio(F.sum(v), F.count(v), places=places)
 
 
 def ratio_pct(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """numerator / denominator * 100 rounded half up; null when the denominator is 0 or null."""
-    return F.when(denominator != 0, F.round(numerator * 100 / denominator, places))
+    return rounded_ratio(numerator, denominator, 100, places)
 
 
 def margin_pct(price: str = "unit_price", cost: str = "cost_price") -> Column:
     """(price - cost) / price * 100 rounded half up to 2 places, as double."""
     p, c = F.col(price), F.col(cost)
-    return F.when(p != 0, F.round((p - c) * 100 / p, 2)).cast("double")
+    return ratio_pct(p - c, p).cast("double")
 
 
 def as_double(c: str | Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import MONEY, as_double, utc_date
+from salesmart.functions.columns import MONEY, as_double, ratio_pct, utc_date
 from salesmart.operators.cleaning import latest_sales
 from salesmart.operators.enrich import broadcast_if_small
 
@@ -359,9 +359,7 @@ def monthly_growth(monthly: DataFrame) -> DataFrame:
     joined = cur.join(
         prev, cur["region_name"].eqNullSafe(prev["p_region"]) & (cur["idx"] == prev["p_idx"]), "left"
     )
-    growth = F.when(
-        F.col("prev") != 0, F.round((F.col("sales") - F.col("prev")) * 100 / F.col("prev"), 2)
-    )
+    growth = ratio_pct(F.col("sales") - F.col("prev"), F.col("prev"))
     return joined.select(
         "region_name",
         "year",
@@ -484,10 +482,7 @@ def store_margin_by_category(silver: DataFrame) -> DataFrame:
         F.sum(F.col("sale_unit_price") * F.col("quantity")).alias("sales_value"),
         F.sum(F.col("cost_price") * F.col("quantity")).alias("cost_value"),
     )
-    margin = F.when(
-        F.col("sales_value") != 0,
-        F.round((F.col("sales_value") - F.col("cost_value")) * 100 / F.col("sales_value"), 2),
-    )
+    margin = ratio_pct(F.col("sales_value") - F.col("cost_value"), F.col("sales_value"))
     return agg.select(
         "store_id",
         "store_name",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.dedup import latest_version
-from salesmart.sources.sinks import path_exists
+from salesmart.sources.sinks import table_exists
 
 KEY = "customer_id"
 ORDER = "updated_at"
@@ -83,7 +83,7 @@ def _merge_into_table(incoming: DataFrame, table: str, staging: str, merge, buck
     spark = incoming.sparkSession
     incoming = incoming.withColumn("_bucket", _bucket(buckets))
     current = None
-    if path_exists(spark, table):
+    if table_exists(spark, table):
         touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
         current = spark.read.parquet(table).where(F.col("_bucket").isin(touched)).drop("_bucket")
     merged = merge(current, incoming.drop("_bucket")).withColumn("_bucket", _bucket(buckets))

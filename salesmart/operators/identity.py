@@ -1,13 +1,8 @@
 """Customer identity resolution: ids that share an email or a phone, transitively.
 
-The links form a bipartite graph between customer ids and normalised
-contact values.  Connected components are found by min-label propagation,
-each round being two aggregations (contact value -> smallest label of its
-customers, customer -> smallest label of its contact values) that Spark
-combines map-side, so a contact value shared by millions of ids travels as
-one partial minimum per task.  Every round is checkpointed into the
-session's shared checkpoint folder to cut the lineage, and the loop stops
-when no label changes.
+Each contact value links its customers to the smallest id among them, so a
+value shared by millions of ids gives one link each.  Groups are the connected
+components of these links, however long a chain of shared contacts is.
 """
 
 from __future__ import annotations
@@ -15,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import checkpoint_root
+from salesmart.operators.components import connected_components
 
 
 def normalised_email(c: str = "email") -> Column:
@@ -41,33 +36,12 @@ def contact_links(customers: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, node: str, via: str, max_rounds: int = 200) -> DataFrame:
-    """Smallest node id of each node's component in the bipartite graph ``links(node, via)``."""
-    checkpoint_root(links.sparkSession)
-    links = links.checkpoint(eager=True)
-    labels = links.select(node).distinct().select(node, F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_label = links.join(labels, node).groupBy(via).agg(F.min("label").alias("vl"))
-        offered = links.join(via_label, via).groupBy(node).agg(F.min("vl").alias("offer"))
-        updated = (
-            labels.join(offered, node, "left")
-            .select(
-                node,
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select(node, "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def customer_identity_groups(customers: DataFrame) -> DataFrame:
     """Customer ids in groups of two or more, with the group's smallest id and its size."""
-    labels = connected_components(contact_links(customers), "customer_id", "contact")
+    links = contact_links(customers)
+    owners = links.groupBy("contact").agg(F.min("customer_id").alias("owner"))
+    labels = connected_components(links.join(owners, "contact").select("customer_id", "owner"))
+    labels = labels.select(F.col("node").alias("customer_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         labels.join(sizes, "label")

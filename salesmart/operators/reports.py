@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import as_double, ratio_pct
+from salesmart.functions.columns import as_double, ratio_pct, rounded_ratio
 
 CENTS = "decimal(38,2)"
 
@@ -26,7 +26,7 @@ def exact(c: str) -> Column:
 
 def mean_of(c: str) -> Column:
     """Unweighted mean of a rounded gold measure, rounded half up to 2 places."""
-    return F.round(F.sum(exact(c)) / F.count(exact(c)), 2)
+    return rounded_ratio(F.sum(exact(c)), F.count(exact(c)))
 
 
 def top_regions(monthly: DataFrame, k: int = 5) -> DataFrame:
@@ -172,7 +172,7 @@ def payment_breakdown_fanout(segment: DataFrame, silver: DataFrame, k: int = 6)
             "payment_method",
             as_double(F.round("rev", 2)).alias("total_revenue"),
             F.col("orders").cast("bigint").alias("total_orders"),
-            as_double(F.round(F.col("a_sum") / F.col("pairs"), 2)).alias("avg_order_value"),
+            as_double(rounded_ratio(F.col("a_sum"), F.col("pairs"))).alias("avg_order_value"),
         )
         .orderBy(F.desc("total_revenue"), F.asc_nulls_first("payment_method"))
         .limit(k)

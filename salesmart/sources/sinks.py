@@ -13,11 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its (Hadoop) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder on its (Hadoop) file system holds data; what an unfinished first write left does not count."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return False
+    found, root = files.listFiles(folder, True), files.makeQualified(folder).toString()
+    while found.hasNext():
+        inside = found.next().getPath().toString()[len(root) :]
+        if not any(part.startswith(("_", ".")) and "=" not in part for part in inside.strip("/").split("/")):
+            return True
+    return False
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

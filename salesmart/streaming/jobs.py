@@ -1,9 +1,9 @@
 """Streaming jobs over landed sales.
 
 * ``incremental_sales_ingest``: append landed rows to a bronze table
-  partitioned by landing date, dropping exact re-deliveries.  The dedup key
-  includes ``ingest_ts`` and a watermark on it, so dedup state is dropped once
-  no copy can still arrive, and state stays bounded.
+  partitioned by landing date, dropping exact re-deliveries.  Each micro-batch
+  is compared with the landing dates it touches, so there is no state to
+  expire and no row is too late.
 * ``sales_dedup``: each sale id passes once, at its least ``ingest_ts``.
   Spark's built-in streaming dedup keeps whichever row of a micro-batch it
   sees first, so a streaming ``min_by`` aggregate per sale id (JVM state,
@@ -26,12 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.columns import utc_date
 from salesmart.schemas import SALES_TRANSACTIONS
-from salesmart.sources.sinks import path_exists
+from salesmart.sources.sinks import table_exists
 from salesmart.streaming.sinks import read_upsert_log, upsert_writer, write_upsert_batch
 
-DEFAULT_WATERMARK = "1 day"
-
-
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -41,39 +38,28 @@ def _trigger(writer, available_now: bool, interval: str | None):
 # Landing -----------------------------------------------------------------------------
 
 
-def dedup_landed_rows(sales: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Landed sales with exact re-deliveries removed and the UTC landing date added.
+def append_new_landings(batch: DataFrame, table: str) -> None:
+    """Append the rows of a micro-batch that the table does not hold yet, by landing date.
 
-    Rows equal in (sale_id, ingest_ts) are identical copies, so those two
-    columns are the dedup key.  ``watermark`` bounds how far out of
-    ``ingest_ts`` order a file may land; it only expires dedup state and a
-    copy that arrives later is still a copy.
+    Rows equal in (sale_id, ingest_ts) are copies.  A copy has the same landing
+    date, so only the dates in the batch are read.  A batch that is replayed
+    after a failure finds what it has already written.
     """
-    return (
-        sales.withWatermark("ingest_ts", watermark)
-        .dropDuplicates(["sale_id", "ingest_ts"])
-        .withColumn("landing_date", utc_date("ingest_ts"))
-    )
+    spark = batch.sparkSession
+    new = batch.dropDuplicates(["sale_id", "ingest_ts"]).withColumn("landing_date", utc_date("ingest_ts"))
+    if table_exists(spark, table):
+        dates = [r.landing_date for r in new.select("landing_date").distinct().collect()]
+        held = spark.read.schema(new.schema).parquet(table).where(F.col("landing_date").isin(dates))
+        new = new.join(held.select("landing_date", "sale_id", "ingest_ts"), ["landing_date", "sale_id", "ingest_ts"], "left_anti")
+    new.repartition("landing_date").write.mode("append").partitionBy("landing_date").parquet(table)
 
 
 def start_incremental_sales_ingest(
-    sales: DataFrame,
-    table: str,
-    checkpoint: str,
-    watermark: str = DEFAULT_WATERMARK,
-    available_now: bool = True,
-    interval: str | None = None,
+    sales: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Append deduplicated landed sales to a Parquet table partitioned by landing_date."""
-    writer = (
-        dedup_landed_rows(sales, watermark)
-        .writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("landing_date")
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now, interval).start()
+    """Append landed sales to a Parquet table partitioned by landing_date, each distinct row once."""
+    writer = sales.writeStream.foreachBatch(lambda batch, _: append_new_landings(batch, table))
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
 # First arrivals -------------------------------------------------------------------------
@@ -159,7 +145,7 @@ def start_daily_store_revenue(
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         inc = revenue_increments(new_first_arrivals(df))
-        if path_exists(spark, log_path):
+        if table_exists(spark, log_path):
             earlier = read_upsert_log(spark, log_path, list(REVENUE_KEYS), before_batch=batch_id)
             prev = earlier.join(inc.select(*REVENUE_KEYS), list(REVENUE_KEYS), "left_semi").select(
                 *REVENUE_KEYS,

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.cleaning import clean_sales
 from salesmart.operators.dedup import latest_version
 from salesmart.operators.enrich import ENRICHED_COLUMNS, enrich_sales
-from salesmart.sources.sinks import path_exists
+from salesmart.sources.sinks import table_exists
 
 PARTITIONS = ("year", "month")
 
@@ -71,7 +71,7 @@ class SilverSalesUpsert:
         staging = f"{self.base}/_staging/batch_id={batch_id}"
         newest = latest_version(batch, "sale_id", "ingest_ts")
 
-        has_registry = path_exists(spark, self.registry)
+        has_registry = table_exists(spark, self.registry)
         touched: list[int] = []
         if has_registry:
             touched = [r["b"] for r in newest.select(self._bucket().alias("b")).distinct().collect()]
@@ -116,7 +116,7 @@ class SilverSalesUpsert:
         ]
 
         rebuilt = new_rows
-        if path_exists(spark, self.silver) and months:
+        if table_exists(spark, self.silver) and months:
             kept = (
                 spark.read.parquet(self.silver)
                 .where(_month_filter(months))

@@ -125,3 +125,10 @@ def test_stored_dimensions_take_increments_and_reruns(spark):
     history.merge_scd2_table(late, f"{base}/d2", f"{base}/s2b", buckets=4)
     stored2 = history.merge_scd2_table(late, f"{base}/d2", f"{base}/s2c", buckets=4)  # rerun
     assert_same_rows(stored2, con, reference_sql("customer_dim_scd2"))
+
+
+def test_a_long_chain_of_shared_contacts_is_one_group(spark):
+    links = [(i, f"p{i // 2}@x", str(10_000 + (i + 1) // 2)) for i in range(600)]  # made-up contacts
+    df = spark.createDataFrame(links, "customer_id long, email string, phone string")
+    got = identity.customer_identity_groups(df).collect()
+    assert {(r.group_id, r.group_size) for r in got} == {(0, 600)} and len(got) == 600

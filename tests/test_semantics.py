@@ -259,3 +259,14 @@ def test_monthly_growth_uses_previous_calendar_month(spark):
     )
     got = {(r["year"], r["month"]): r for r in analytics.monthly_growth(monthly).collect()}
     assert got[(2024, 1)]["growth_pct"] == 50.0 and got[(2024, 3)]["prev_sales"] is None
+
+
+def test_ratios_are_rounded_once(spark):
+    from decimal import Decimal
+
+    from salesmart.functions.columns import ratio_pct
+
+    values = [("84744999.99", "100000000.00"), ("-84745000.00", "100000000.00"), ("1.00", "0.00"), ("1.00", "-8.00")]
+    df = spark.createDataFrame([tuple(map(Decimal, v)) for v in values], "n decimal(28,2), d decimal(28,2)")
+    got = [r[0] for r in df.select(ratio_pct(df.n, df.d)).collect()]
+    assert got == [Decimal("84.74"), Decimal("-84.75"), None, Decimal("-12.50")]

@@ -107,6 +107,23 @@ def test_incremental_ingest_keeps_each_distinct_row_once(spark):
     assert got.where(F.col("landing_date") != F.to_date("ingest_ts")).count() == 0
 
 
+def test_ingest_keeps_a_new_sale_that_lands_nine_days_late(spark):
+    late = [[row(1, "Completed", t(20))], [row(2, "Completed", t(21))], [row(3, "Completed", t(11)), row(1, "Completed", t(20))]]
+    base = run_in_two_phases(
+        spark, lambda s, b: jobs.start_incremental_sales_ingest(s, f"{b}/table", f"{b}/ckpt"), late
+    )
+    assert sorted(r.sale_id for r in spark.read.parquet(f"{base}/table").collect()) == [1, 2, 3]
+
+
+def test_ingest_survives_an_unfinished_first_write_and_a_replay(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{base}/table/_temporary/0")
+    batch = spark.createDataFrame([row(1, "Completed", t(20)), row(2, "Completed", t(11))], schemas.SALES_TRANSACTIONS)
+    for _ in range(2):
+        jobs.append_new_landings(batch, f"{base}/table")
+    assert spark.read.parquet(f"{base}/table").count() == 2
+
+
 def test_first_arrival_dedup_across_batches_and_restart(spark):
     base = run_in_two_phases(spark, lambda s, b: jobs.start_sales_dedup(s, f"{b}/first", f"{b}/ckpt"))
     got = spark.read.parquet(f"{base}/first")
