@@ -1,8 +1,9 @@
 """Every query as a function of ``(spark, root)``.
 
 ``root`` is a folder holding the raw tables as ``<name>.parquet``.  Each
-function reads what it needs with declared schemas and returns a lazy
-DataFrame; nothing is collected to the driver.
+function reads what it needs with declared schemas and returns a DataFrame.
+Some run small jobs while they are built: joins count their dimensions first,
+and jobs that write tables run to the end.
 """
 
 from __future__ import annotations
