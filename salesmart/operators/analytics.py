@@ -51,27 +51,29 @@ def line_pricing(clean_sales: DataFrame, promotions: DataFrame, tax_pct: int = 1
 # Sales monitoring -------------------------------------------------------
 
 
-def _version_status(raw_sales: DataFrame) -> DataFrame:
-    """Distinct versions (sale_id, ingest_ts) with their copy count and the sale's latest ingest time."""
-    versions = raw_sales.groupBy("sale_id", "ingest_ts").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max(F.struct(*[F.col(c) for c in raw_sales.columns if c not in ("sale_id", "ingest_ts")])).alias("v"),
+def sale_versions(raw_sales: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct versions (sale_id, ingest_ts) with their copies, some columns, and the sale's latest ingest time.
+
+    One shuffle by sale serves both the grouping and the window.
+    """
+    rows = raw_sales.select("sale_id", "ingest_ts", *columns).repartition("sale_id")
+    versions = rows.groupBy("sale_id", "ingest_ts").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in columns]
     )
-    latest = raw_sales.groupBy("sale_id").agg(F.max("ingest_ts").alias("latest_ts"))
-    return versions.join(latest, "sale_id", "inner")
+    return versions.withColumn("latest_ts", F.max("ingest_ts").over(Window.partitionBy("sale_id")))
 
 
 def sales_quarantine(raw_sales: DataFrame) -> DataFrame:
     """Every distinct sales version that cleaning drops, with the first rule it breaks."""
-    v = _version_status(raw_sales)
+    v = sale_versions(raw_sales, ["customer_id", "product_id", "final_amount", "sale_status"])
     reason = (
         F.when(F.col("ingest_ts") < F.col("latest_ts"), F.lit("superseded"))
         .when(
-            F.col("v.customer_id").isNull() | F.col("v.product_id").isNull() | F.col("v.final_amount").isNull(),
+            F.col("customer_id").isNull() | F.col("product_id").isNull() | F.col("final_amount").isNull(),
             F.lit("missing_key"),
         )
-        .when(F.col("v.final_amount") <= 0, F.lit("non_positive_amount"))
-        .when(~F.coalesce(F.col("v.sale_status") == F.lit("Completed"), F.lit(False)), F.lit("not_completed"))
+        .when(F.col("final_amount") <= 0, F.lit("non_positive_amount"))
+        .when(~F.coalesce(F.col("sale_status") == F.lit("Completed"), F.lit(False)), F.lit("not_completed"))
     )
     return (
         v.select("sale_id", "ingest_ts", reason.alias("reason"), "copies")

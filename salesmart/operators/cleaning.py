@@ -8,7 +8,7 @@ aggregate; Catalyst still prunes the columns the cleaner does not keep.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import columns as C
@@ -22,11 +22,16 @@ def latest_sales(raw_sales: DataFrame) -> DataFrame:
     return latest_version(raw_sales, "sale_id", "ingest_ts")
 
 
+def is_clean_sale() -> Column:
+    """Whether the latest version of a sale is kept: complete, positive and Completed."""
+    kept = (F.col("final_amount") > 0) & (F.col("sale_status") == F.lit("Completed"))
+    for c in SALES_REQUIRED:
+        kept = kept & F.col(c).isNotNull()
+    return kept
+
+
 def _clean_sales_rows(raw_sales: DataFrame) -> DataFrame:
-    latest = latest_sales(raw_sales).drop("ingest_ts")
-    return latest.dropna(subset=list(SALES_REQUIRED)).where(
-        (F.col("final_amount") > 0) & (F.col("sale_status") == F.lit("Completed"))
-    )
+    return latest_sales(raw_sales).drop("ingest_ts").where(is_clean_sale())
 
 
 def _with_calendar(df: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from salesmart.operators import (
     baskets,
     calendar,
     cleaning,
+    customers,
     enrich,
     flat_feed,
     history,
@@ -25,6 +26,7 @@ from salesmart.operators import (
     ml,
     quality,
     reports,
+    revenue,
 )
 from salesmart.plans import jobs
 from salesmart.schemas import CRITICAL_COLUMNS, SALES_TRANSACTIONS, STAR_TABLES
@@ -611,3 +613,52 @@ def store_margin_by_category(spark: SparkSession, root: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, approved refunds, net value and tenure per buying customer."""
     return analytics.customer_lifetime_value(clean_sales(spark, root), clean_returns(spark, root))
+
+
+# Revenue over closes, promotions and regions ---------------------------------------------
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What lies between raw revenue and the gold tables, month by month."""
+    return revenue.revenue_reconciliation(
+        read_table(spark, root, "sales_transactions"), read_table(spark, root, "promotions")
+    )
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue as known at every month-end close."""
+    return revenue.revenue_restatements(read_table(spark, root, "sales_transactions"))
+
+
+def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales during each promotion against the four weeks before it."""
+    return revenue.promotion_uplift(
+        clean_sales(spark, root), clean_products(spark, root), read_table(spark, root, "promotions")
+    )
+
+
+def cross_region_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales between customers' home regions and store regions."""
+    return revenue.cross_region_sales(
+        clean_sales(spark, root), clean_customers(spark, root), clean_stores(spark, root), clean_regions(spark, root)
+    )
+
+
+# Customers over time and across ids --------------------------------------------------------
+
+
+def sales_customer_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean sale with the customer record in force on its day."""
+    return customers.sales_customer_as_of(
+        clean_sales(spark, root), read_table(spark, root, "customers"), clean_regions(spark, root)
+    )
+
+
+def customer_golden_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per person across the customer ids they use."""
+    return customers.customer_golden_records(read_table(spark, root, "customers"), clean_sales(spark, root))
+
+
+def store_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each store's buyers who buy there again within 90 days."""
+    return customers.store_cohort_retention(clean_sales(spark, root))
