@@ -47,8 +47,3 @@ def smallest_by_other_columns(df: DataFrame, key: str) -> DataFrame:
     """One row per key: the row smallest by the other columns in table order, ascending, nulls last."""
     others = [F.asc_nulls_last(c) for c in df.columns if c != key]
     return _first_by(df, [key], others)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove rows equal in every column."""
-    return df.distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import amount_band
 from salesmart.schemas import RAW_SALES_FEED
+from salesmart.sources.tables import csv_reader
 
 # Field values read as missing, matched exactly (no trimming, case counts).
 MISSING_TOKENS = (
@@ -45,13 +46,7 @@ def scan_flat_feed(feed: DataFrame) -> DataFrame:
 
 def read_flat_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered CSV export as text (no inference) and apply the missing-value tokens."""
-    raw = (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .schema(RAW_SALES_FEED)
-        .csv(path)
-    )
-    return missing_to_null(raw)
+    return missing_to_null(csv_reader(spark).schema(RAW_SALES_FEED).csv(path))
 
 
 def parse_amount(c: str = "amount"):

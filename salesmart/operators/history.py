@@ -3,7 +3,7 @@
 Both are written as merges of a dimension with a batch of incoming versions,
 so the same code loads the whole table once or applies daily increments.
 Merging is idempotent: applying the same versions again changes nothing, and
-a version older than the one already held never overwrites it.
+versions may arrive in any order.
 """
 
 from __future__ import annotations
@@ -51,21 +51,9 @@ def scd2_build(versions: DataFrame) -> DataFrame:
     )
 
 
-def scd2_merge(history: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge incoming versions into a history table, closing the previous current row.
-
-    Only customers present in ``incoming`` are rebuilt: their history rows are
-    turned back into versions, unioned with the new ones and rebuilt; other
-    customers' rows pass through untouched.
-    """
-    if history is None:
-        return scd2_build(incoming)
-    attrs = _attribute_columns(incoming)
-    touched = incoming.select(KEY).distinct()
-    old = history.join(touched, KEY, "left_semi").select(*attrs, F.col("valid_from").alias(ORDER))
-    rebuilt = scd2_build(old.unionByName(incoming.select(*attrs, ORDER)))
-    untouched = history.join(touched, KEY, "left_anti")
-    return untouched.unionByName(rebuilt)
+def every_version(held: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """All distinct versions, those that change nothing included: a late version may come to lie between them."""
+    return (incoming if held is None else held.unionByName(incoming)).distinct()
 
 
 def _bucket(buckets: int):
@@ -87,15 +75,19 @@ def _merge_into_table(incoming: DataFrame, table: str, staging: str, merge, buck
         touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
         current = spark.read.parquet(table).where(F.col("_bucket").isin(touched)).drop("_bucket")
     merged = merge(current, incoming.drop("_bucket")).withColumn("_bucket", _bucket(buckets))
-    merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+    merged.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+    _replace_buckets(spark.read.schema(merged.schema).parquet(staging), table)
+    return spark.read.schema(merged.schema).parquet(table).drop("_bucket")
+
+
+def _replace_buckets(rows: DataFrame, table: str) -> None:
     (
-        spark.read.parquet(staging)
+        rows.hint("rebalance", "_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket")
         .parquet(table)
     )
-    return spark.read.parquet(table).drop("_bucket")
 
 
 def upsert_scd1_table(incoming: DataFrame, table: str, staging: str, buckets: int = 64) -> DataFrame:
@@ -105,7 +97,16 @@ def upsert_scd1_table(incoming: DataFrame, table: str, staging: str, buckets: in
 
 
 def merge_scd2_table(incoming: DataFrame, table: str, staging: str, buckets: int = 64) -> DataFrame:
-    """Merge customer versions into a stored type 2 history table; returns the table as stored."""
-    out = _merge_into_table(incoming, table, staging, scd2_merge, buckets)
-    attrs = _attribute_columns(incoming)
-    return out.select(*attrs, "valid_from", "valid_to", "is_current")
+    """Merge customer versions into a stored type 2 history table; returns the table as stored.
+
+    ``<table>_versions`` keeps every distinct version.  The history of the
+    buckets that the batch touches is rebuilt from it, so versions may arrive in
+    any order, and a rerun after a failure gives the same rows.
+    """
+    spark = incoming.sparkSession
+    versions = _merge_into_table(incoming, f"{table}_versions", staging, every_version, buckets)
+    touched = [r[0] for r in incoming.select(_bucket(buckets)).distinct().collect()]
+    stored = spark.read.schema(versions.withColumn("_bucket", _bucket(buckets)).schema).parquet(f"{table}_versions")
+    history = scd2_build(stored.where(F.col("_bucket").isin(touched)).drop("_bucket")).withColumn("_bucket", _bucket(buckets))
+    _replace_buckets(history, table)
+    return spark.read.schema(history.schema).parquet(table).drop("_bucket")

@@ -85,14 +85,18 @@ def empty_check(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _table_stats(name: str, df: DataFrame, cols: Sequence[str], with_distinct_rows: bool) -> DataFrame:
-    aggs = [
-        F.count(F.lit(1)).alias("total_rows"),
-        reduce(lambda a, b: a + b, [_null_count(c) for c in cols]).alias("null_values"),
-        _key_distinct(cols[0]).alias("distinct_keys"),
-    ]
-    if with_distinct_rows:
-        aggs.append(F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("distinct_rows"))
-    return df.agg(*aggs).withColumn("table_name", F.lit(name))
+    """Rows, nulls and distinct keys of a table, and its distinct rows if asked for.
+
+    Grouping by all columns, then by key, then in total combines rows before each
+    shuffle, where several distinct counts side by side would multiply them.
+    """
+    nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in cols])
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")) if with_distinct_rows else df.withColumn("_n", F.lit(1))
+    per_key = rows.groupBy(cols[0]).agg(
+        F.sum("_n").alias("total_rows"), F.sum(F.col("_n") * nulls).alias("null_values"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("total_rows", "null_values", "distinct_rows")]
+    return per_key.agg(*sums, F.count(F.lit(1)).alias("distinct_keys")).withColumn("table_name", F.lit(name))
 
 
 def quality_report(

@@ -23,7 +23,7 @@ from salesmart.sources.sinks import (
     write_parquet,
     write_partitioned_parquet,
 )
-from salesmart.sources.tables import read_table, read_tables
+from salesmart.sources.tables import csv_reader, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +49,7 @@ def _counts(spark: SparkSession, written: Mapping[str, str], fmt: str = "parquet
     """Row counts of tables as stored, read back from their paths."""
     frames = []
     for name, path in written.items():
-        reader = spark.read.option("header", True) if fmt == "csv" else spark.read
-        df = reader.csv(path) if fmt == "csv" else reader.parquet(path)
+        df = csv_reader(spark).csv(path) if fmt == "csv" else spark.read.parquet(path)
         frames.append(
             df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"

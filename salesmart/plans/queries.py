@@ -548,7 +548,8 @@ def stream_landing_monitor(spark: SparkSession, root: str) -> DataFrame:
 def stream_returns_match(spark: SparkSession, root: str) -> DataFrame:
     """Streams returns matched to their sale's first arrival within 90 days."""
     base = scratch_dir(spark, "stream_returns_match")
-    first = _first_arrivals_table(spark, root, base)
+    _first_arrivals_table(spark, root, base)
+    first = stream_sources.landed_sales(spark, f"{base}/first_arrivals")
     returns = stream_sources.landed_returns(spark, stream_sources.table_glob(root, "sale_returns"))
     _await(stream_jobs.start_returns_match(returns, first, f"{base}/matched", f"{base}/checkpoint_match"))
     return spark.read.parquet(f"{base}/matched")

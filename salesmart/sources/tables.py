@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from salesmart import schemas
 
@@ -43,6 +43,21 @@ def read_tables(
     return {name: read_table(spark, root, name) for name in names}
 
 
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for headered CSV whose quoted fields may hold line breaks and doubled quotes.
+
+    A header that differs from the declared schema fails the read.  A file is
+    read by one task, so land large tables as many files.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("enforceSchema", False)
+    )
+
+
 def read_csv_table(
     spark: SparkSession, path: str, name: str | None = None, infer: bool = False
 ) -> DataFrame:
@@ -51,7 +66,7 @@ def read_csv_table(
     With a known table name the declared schema is used; ``infer=True`` falls
     back to Spark's type inference, which costs an extra pass over the files.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = csv_reader(spark)
     schema = schemas.RAW_TABLES.get(name) if name else None
     if schema is not None and not infer:
         reader = reader.schema(schema)

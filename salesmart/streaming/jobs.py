@@ -11,8 +11,8 @@
 * ``daily_store_revenue``: first arrivals summed per store and sale day,
   merged into stored totals each micro-batch; late rows update their day.
 * ``landing_monitor``: hourly windows on ``ingest_ts`` closed by a watermark.
-* ``returns_match``: a stream-static join of deduplicated returns to the
-  first arrival of each sale, kept within a 0-90 day window.
+* ``returns_match``: a stream-stream join of distinct returns to the first
+  arrival of each sale, whichever lands first, within a 0-90 day window.
 
 Each ``start_*`` function returns the running ``StreamingQuery``; pass
 ``available_now=True`` to process what has landed and stop.
@@ -216,18 +216,21 @@ def start_landing_monitor(
 
 
 def returns_match(returns: DataFrame, first_sales: DataFrame, max_days: int = 90) -> DataFrame:
-    """Deduplicated returns joined to the first arrival of their sale within ``max_days`` after it.
+    """Distinct returns joined to the first arrival of their sale within ``max_days`` after it.
 
-    ``first_sales`` is a static table (the output of the first-arrival job),
-    so the join is stream-static and keeps no join state.
+    Both sides may be streams.  Sales can land months after they were made, so
+    nothing expires: the state keeps the columns of the result, and of the
+    returns already seen their id and a hash of their content.
     """
     sales = first_sales.select(
         "sale_id", F.col("sale_date").alias("_sale_date"), F.col("final_amount").alias("_final_amount")
-    )
+    ).dropDuplicates(["sale_id"])
     days = F.datediff(F.col("return_date"), F.col("_sale_date"))
     return (
-        returns.dropDuplicates()
-        .where(F.col("sale_id").isNotNull() & F.col("return_date").isNotNull())
+        returns.where(F.col("return_id").isNotNull() & F.col("sale_id").isNotNull() & F.col("return_date").isNotNull())
+        .withColumn("_content", F.xxhash64(F.to_json(F.struct(*returns.columns))))
+        .select("return_id", "sale_id", "return_status", "refund_amount", "return_date", "_content")
+        .dropDuplicates(["return_id", "_content"])
         .join(sales, "sale_id", "inner")
         .where(days.between(0, max_days))
         .select(
@@ -250,6 +253,11 @@ def start_returns_match(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
+    """Append matched returns to a Parquet table.
+
+    ``first_sales`` streams the table of the first-arrival job, so a return that
+    lands before its sale is matched once the sale is there.
+    """
     writer = (
         returns_match(returns, first_sales)
         .writeStream.format("parquet")

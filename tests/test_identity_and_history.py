@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import tempfile
 
 from salesmart import schemas
 from salesmart.operators import history, identity
@@ -87,31 +88,43 @@ def test_scd1_ignores_older_late_versions_and_reruns(spark):
     assert rows_of_spark(again) == rows_of_spark(dim)
 
 
+def _merge(spark, base, versions):
+    return history.merge_scd2_table(spark.createDataFrame(versions, schemas.CUSTOMERS), f"{base}/h", f"{base}/s", buckets=4)
+
+
+def _spans(hist):
+    return sorted((r["segment"], r["valid_from"].day, r["valid_to"].day if r["valid_to"] else None, r["is_current"])
+                  for r in hist.collect())
+
+
 def test_scd2_merges_unchanged_versions_and_closes_current(spark):
+    base = tempfile.mkdtemp(prefix="dims-")
     v = [_customer(1, 1, "Budget"), _customer(1, 2, "Budget"), _customer(1, 3, "Premium")]
-    hist = history.scd2_merge(None, spark.createDataFrame(v[:2], schemas.CUSTOMERS))
-    assert hist.count() == 1 and hist.first()["is_current"]
-    hist = history.scd2_merge(hist, spark.createDataFrame(v[2:], schemas.CUSTOMERS))
-    got = sorted((r["segment"], r["valid_from"].day, r["valid_to"].day if r["valid_to"] else None, r["is_current"])
-                 for r in hist.collect())
-    assert got == [("Budget", 1, 3, False), ("Premium", 3, None, True)]
-    rerun = history.scd2_merge(hist, spark.createDataFrame(v, schemas.CUSTOMERS))
-    assert rows_of_spark(rerun) == rows_of_spark(hist)
+    assert _spans(_merge(spark, base, v[:2])) == [("Budget", 1, None, True)]
+    want = [("Budget", 1, 3, False), ("Premium", 3, None, True)]
+    assert _spans(_merge(spark, base, v[2:])) == want
+    assert _spans(_merge(spark, base, v)) == want
+
+
+def test_scd2_late_version_splits_an_unchanged_span(spark):
+    base = tempfile.mkdtemp(prefix="dims-")
+    _merge(spark, base, [_customer(1, 1, "Budget"), _customer(2, 1, "Regular")])
+    _merge(spark, base, [_customer(1, 3, "Budget")])
+    got = _spans(_merge(spark, base, [_customer(1, 2, "Premium")]))
+    assert got == [("Budget", 1, 2, False), ("Budget", 3, None, True), ("Premium", 2, 3, False), ("Regular", 1, None, True)]
 
 
 def test_scd2_incremental_equals_full_load(spark):
     customers = read_table(spark, sf_dir("sf0.01"), "customers")
     cut = dt.datetime(2024, 6, 1, tzinfo=UTC)
-    early = customers.where(customers.updated_at < cut)
-    late = customers.where(customers.updated_at >= cut)
-    incremental = history.scd2_merge(history.scd2_merge(None, early), late)
+    base = tempfile.mkdtemp(prefix="dims-")
+    history.merge_scd2_table(customers.where(customers.updated_at >= cut), f"{base}/h", f"{base}/s", buckets=4)
+    incremental = history.merge_scd2_table(customers.where(customers.updated_at < cut), f"{base}/h", f"{base}/s", buckets=4)
     con = duck_for(sf_dir("sf0.01"))
     assert_same_rows(incremental, con, reference_sql("customer_dim_scd2"))
 
 
 def test_stored_dimensions_take_increments_and_reruns(spark):
-    import tempfile
-
     customers = read_table(spark, sf_dir("sf0.01"), "customers")
     cut = dt.datetime(2024, 6, 1, tzinfo=UTC)
     early, late = customers.where(customers.updated_at < cut), customers.where(customers.updated_at >= cut)

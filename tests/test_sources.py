@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
+from salesmart import schemas
 from salesmart.operators import flat_feed
 from salesmart.sources import read_csv_table, read_partitioned_parquet, read_table, write_csv, write_partitioned_parquet
 from salesmart.operators.flat_feed import read_flat_feed_csv
@@ -47,3 +50,15 @@ def test_partitioned_round_trip_restores_null_partition(spark):
     back = read_partitioned_parquet(spark, path)
     assert back.columns == ["id", "year", "month"]
     assert rows_of_spark(back) == rows_of_spark(df)
+
+
+def test_csv_keeps_line_breaks_and_quotes_and_checks_the_header(spark, tmp_path):
+    name = 'North "Main"\nStreet, 2'
+    path = str(tmp_path / "regions")
+    rows = spark.createDataFrame([(1, name, "X", "Z"), (2, "South", "X", None)], schemas.REGIONS)
+    write_csv(rows, path)
+    back = read_csv_table(spark, path, "regions")
+    assert back.count() == 2 and back.where("region_id = 1").first().region_name == name
+    write_csv(rows.select("region_name", "region_id", "country", "zone"), path)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_table(spark, path, "regions").collect()

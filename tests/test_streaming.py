@@ -213,3 +213,27 @@ def test_silver_upsert_replayed_batch_changes_nothing(spark):
         dims["regions"], dims["promotions"],
     )
     assert rows(upsert.read_silver(spark, base)) == rows(want)
+
+
+def test_a_return_that_lands_before_its_sale_is_matched_once(spark):
+    base = tempfile.mkdtemp(prefix="returns-")
+    columns = schemas.SALE_RETURNS
+
+    def run(n, sales, returns):
+        spark.createDataFrame(sales, schemas.SALES_TRANSACTIONS).write.parquet(f"{base}/first/batch_id={n}")
+        if returns:
+            spark.createDataFrame(returns, columns).write.mode("append").parquet(f"{base}/returns")
+        query = jobs.start_returns_match(
+            sources.landed_returns(spark, f"{base}/returns"), sources.landed_sales(spark, f"{base}/first"),
+            f"{base}/matched", f"{base}/ckpt",
+        )
+        query.awaitTermination()
+        assert query.exception() is None
+        return sorted((r.return_id, r.sale_id, r.days_to_return) for r in spark.read.parquet(f"{base}/matched").collect())
+
+    # Made-up returns: of sale 1, repeated exactly, and of sale 2, which lands later.
+    early = (8, 2, 1, 10, dt.date(2024, 1, 12), "late parcel", D("5.00"), "Approved")
+    known = (7, 1, 1, 10, dt.date(2024, 1, 15), "broken", D("5.00"), "Approved")
+    assert run(0, [row(1, "Completed", t(11))], [known, known, early]) == [(7, 1, 5)]
+    assert run(1, [row(2, "Completed", t(20))], []) == [(7, 1, 5), (8, 2, 2)]
+    assert run(2, [row(3, "Completed", t(21))], [known]) == [(7, 1, 5), (8, 2, 2)]
