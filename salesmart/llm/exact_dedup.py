@@ -43,7 +43,7 @@ class ContentTable:
         at = self._slot(digest, content)
         if (entry := self.slots[at]) >= 0:
             _, content, others, best, best_id = self.records[entry]
-            if (-length, doc_id) > (-best, best_id):
+            if length < best or length == best and (doc_id is None or best_id is not None and doc_id > best_id):
                 length, doc_id = best, best_id
             self.records[entry] = (digest, content, rows + others, length, doc_id)
             return
@@ -141,7 +141,8 @@ def exact_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     Texts are equal when they are identical without ASCII white space; null
     counts as empty, and all empty texts form one group.  Of each group the row
     with the longest original text stays, then the smallest doc_id; of repeated
-    rows with that doc_id all are marked as kept.  Other columns are ignored.
+    rows with that doc_id all are marked as kept.  A null doc_id comes after all
+    others.  Other columns are ignored.
 
     Each input partition is merged before anything is shuffled, so a group of
     copies sends one record per partition, however large it is.  The shuffle by
@@ -158,5 +159,5 @@ def exact_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     )
     members = docs.mapInArrow(_digests, "doc_id long, digest binary")
     return members.join(groups, "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )

@@ -34,6 +34,10 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=_NAMES)
 
 
+def _ids(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["doc_id"].fill_null(0).to_numpy()
+
+
 def _indexed(batch: pa.RecordBatch) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Id of the block, its distinct words, and the token sequence as indexes with each text's end position."""
     hashes, first = word_hashes(batch["text"])
@@ -41,7 +45,7 @@ def _indexed(batch: pa.RecordBatch) -> tuple[int, np.ndarray, np.ndarray, np.nda
     stream = np.full(len(hashes) + len(batch), END)
     stream[np.arange(len(hashes)) + np.repeat(np.arange(len(batch)), sizes)] = hashes
     words, sequence = np.unique(np.append(stream, END), return_inverse=True)
-    ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    ids = _ids(batch).view(np.uint64)
     block = int(mix(np.array([mix(ids + np.arange(len(ids), dtype=np.uint64)).sum()], np.uint64)).view(np.int64)[0])
     return block, words, sequence[:-1], first[1:] + np.arange(1, len(batch) + 1)
 
@@ -63,7 +67,7 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
     which is all that a null or empty text has.  Returns doc_id, n_tokens,
     n_known (tokens seen in training), train_tokens, base_score (by the words'
     frequencies plus one) and score (by word pairs).  Repeated rows are scored
-    each; without training rows every token is new.
+    each, and so are rows without doc_id; without training rows every token is new.
 
     ``docs`` is read twice and must give the same rows in the same order, as
     files do; if not, the join of blocks and answers raises an error.
@@ -76,8 +80,8 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
     def structure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in pieces_of(whole)):
             block, words, sequence, ends = _indexed(batch)
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
-            yield _rows([_row(block, -1, ids, words, sequence.astype(np.uint32), ends)])
+            unnamed = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
+            yield _rows([_row(block, -1, _ids(batch), words, sequence.astype(np.uint32), ends, unnamed)])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in pieces_of(whole)):
@@ -135,11 +139,11 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
     tokens, types = tokens or 0, types or 0
 
     def combine(table: pa.Table) -> pa.Table:
-        rows = sorted(zip(*(table[c].to_pylist() for c in ("shard", "a", "b", "c", "d"))), key=lambda r: r[0])
+        rows = sorted(zip(*(table[c].to_pylist() for c in ("shard", "a", "b", "c", "d", "e"))), key=lambda r: r[0])
         read = lambda column, kind: np.concatenate([np.frombuffer(r[column], kind) for r in rows if r[0] >= 0] or [np.zeros(0, kind)])
         counts, rest, codes = read(1, np.int64), read(2, np.float32), read(3, np.uint8)
         out = []
-        for _, ids, words, sequence, ends in (r for r in rows if r[0] < 0):
+        for _, ids, words, sequence, ends, unnamed in (r for r in rows if r[0] < 0):
             ids, words, ends = np.frombuffer(ids, np.int64), np.frombuffer(words, np.uint64), np.frombuffer(ends, np.int64)
             sequence = np.frombuffer(sequence, np.uint32).astype(np.int64)
             pairs = _pairs(words, sequence)
@@ -152,7 +156,7 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
             total = lambda values: np.add.reduceat(values, starts)
             out.append(
                 pa.table({
-                    "doc_id": ids, "n_tokens": ends - starts, "n_known": total((counts > 0)[sequence].astype(np.int64)),
+                    "doc_id": pa.array(ids, mask=np.frombuffer(unnamed, bool)), "n_tokens": ends - starts, "n_known": total((counts > 0)[sequence].astype(np.int64)),
                     "base_score": total(np.log10(alone)[sequence]), "score": total(np.log10(chance)),
                 })
             )
@@ -160,6 +164,6 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
             raise RuntimeError("the documents changed between two readings; store them first")
         return pa.concat_tables(out)
 
-    blocks = docs.mapInArrow(structure, _KIND).union(answers).select("block", "shard", "a", "b", "c", "d").groupBy("block")
+    blocks = docs.mapInArrow(structure, _KIND).union(answers).select("block", "shard", "a", "b", "c", "d", "e").groupBy("block")
     kind = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     return blocks.applyInArrow(combine, kind).withColumn("train_tokens", F.lit(tokens).cast("long"))

@@ -331,11 +331,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     at least ``percent`` / 100; ``component_id`` is the smallest doc_id that links
     reach.  Texts that are null or without words link with nothing.  Words are
     compared without the case of A-Z, by 48-bit hashes of their n-grams.
-    Repeated rows and other columns do no harm.
+    Repeated rows and other columns do no harm.  A row without doc_id links with
+    nothing; it takes the group of an equal text, or else a null component_id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(_profiles(docs, words), "ngram-profiles")
-    nodes = profiles.where("n > 0").groupBy("node").agg(F.min(F.struct("doc_id", "n", "counts")).alias("r")).select("node", "r.*")
+    docs = docs.where("doc_id is not null")
+    nodes = profiles.where("n > 0 and doc_id is not null").groupBy("node").agg(F.min(F.struct("doc_id", "n", "counts")).alias("r")).select("node", "r.*")
     nodes = stored(nodes, "ngram-nodes")
     # A text's n-grams are fewer than its bytes by a factor of about six.
     size = (profiles.agg(F.sum("n")).first()[0] or 0) * 6

@@ -138,7 +138,7 @@ def fit_quality(docs: DataFrame, steps: int = 200) -> QualityModel:
 
     ids = _sample_ids(docs)
     rows = docs.join(ids, "doc_id", "left_semi").select("text").mapInArrow(sample, "features binary, label double").toArrow()
-    x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).reshape(len(rows), -1).astype(np.float32)
+    x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).reshape(len(rows), HASHES + len(LABELLERS) + 1).astype(np.float32)
     y = rows["label"].to_numpy().astype(np.float32)
     weights, speed = np.zeros(x.shape[1], np.float32), 0.0
     for _ in range(steps):
@@ -149,8 +149,8 @@ def fit_quality(docs: DataFrame, steps: int = 200) -> QualityModel:
 
 
 def _sample_ids(docs: DataFrame) -> DataFrame:
-    """SAMPLE documents, the same on every run."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    """SAMPLE documents with an id, the same on every run."""
+    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     return F.broadcast(docs.sparkSession.createDataFrame(chosen.toPandas().drop_duplicates(), "doc_id long"))
 
 

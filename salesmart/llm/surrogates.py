@@ -6,6 +6,7 @@ import hashlib
 import hmac
 import re
 from collections.abc import Callable, Iterator
+from unicodedata import normalize
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,20 +20,25 @@ ALPHABETS = [
 ]
 _CLASS = {letter: letters for letters in ALPHABETS for letter in letters}
 
-#: Forms of address before a name, with the gender of given names that fit.
-ADDRESS = {
-    "Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f",
-    "Mme": "f", "Señor": "m", "Señora": "f", "Sr": "m", "Sra": "f", "г-н": "m", "г-жа": "f", "Κύριος": "m", "Κυρία": "f",
-}
-GIVEN = {
-    ("latin", "m"): "Adam Ben Carl David Emil Felix Hugo Ivan Jonas Karl Leo Max Nico Oscar Paul Simon".split(),
-    ("latin", "f"): "Ada Bella Clara Diana Emma Flora Hanna Ida Julia Klara Lena Maria Nora Olga Paula Sara".split(),
-    ("cyrillic", "m"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Олег Павел Роман Степан Тимур Юрий".split(),
-    ("cyrillic", "f"): "Анна Вера Галина Дарья Елена Жанна Зоя Инна Кира Лидия Мария Нина Ольга Полина Софья Юлия".split(),
-    ("greek", "m"): "Αλέξης Βασίλης Γιάννης Δημήτρης Ηλίας Θάνος Κώστας Λουκάς Μάριος Νίκος Πάνος Πέτρος Σπύρος Στέλιος Τάσος Χρήστος".split(),
-    ("greek", "f"): "Άννα Βάσω Γιώτα Δήμητρα Ελένη Ζωή Ιωάννα Κατερίνα Λένα Μαρία Νίκη Όλγα Ρένα Σοφία Τίνα Χρύσα".split(),
+_VOWELS = "aeiouyæøœаеиоуыэюяαεηιουω"
+_SOUND = {
+    letter: "".join(x for x in letters if (normalize("NFD", x.lower())[0] in _VOWELS) == (normalize("NFD", letter.lower())[0] in _VOWELS))
+    for letter, letters in _CLASS.items()
 }
 
+#: Forms of address before a name.
+ADDRESS = "Mr Mrs Ms Miss Herr Frau Monsieur Madame Mme Señor Señora Sr Sra г-н г-жа Κύριος Κυρία".split()
+#: Given names, each line of one script and gender.
+GIVEN = [
+    "Adam Ben Carl David Emil Felix Hugo Ivan Jonas Karl Leo Max Nico Oscar Paul Simon".split(),
+    "Ada Bella Clara Diana Emma Flora Hanna Ida Julia Klara Lena Maria Nora Olga Paula Sara".split(),
+    "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Олег Павел Роман Степан Тимур Юрий".split(),
+    "Анна Вера Галина Дарья Елена Жанна Зоя Инна Кира Лидия Мария Нина Ольга Полина Софья Юлия".split(),
+    "Αλέξης Βασίλης Γιάννης Δημήτρης Ηλίας Θάνος Κώστας Λουκάς Μάριος Νίκος Πάνος Πέτρος Σπύρος Στέλιος Τάσος Χρήστος".split(),
+    "Άννα Βάσω Γιώτα Δήμητρα Ελένη Ζωή Ιωάννα Κατερίνα Λένα Μαρία Νίκη Όλγα Ρένα Σοφία Τίνα Χρύσα".split(),
+]
+_GROUP = {name: names for names in GIVEN for name in names}
+
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 NUMBER = re.compile(r"[+(\d][\d ().\-]{5,}\d(?!\w)")
 ADDRESS_V4 = re.compile(r"(?:\d{1,3}\.){3}\d{1,3}$")
@@ -58,10 +64,10 @@ def permuted(symbols: list[int], sizes: list[int], draw: Callable[[bytes], bytes
     return out
 
 
-def _text(value: str, draw: Callable, alphabet: str = "") -> str:
-    """Replace letters and digits within their alphabets, or within the given one; everything else stays."""
-    places = [i for i, c in enumerate(value) if c in _CLASS]
-    letters = [alphabet or _CLASS[value[i]] for i in places]
+def _text(value: str, draw: Callable, alphabets: dict[str, str] = _CLASS) -> str:
+    """Replace each character within its alphabet; characters without one stay."""
+    places = [i for i, c in enumerate(value) if c in alphabets]
+    letters = [alphabets[value[i]] for i in places]
     new = permuted([a.index(value[i]) for a, i in zip(letters, places)], [len(a) for a in letters], draw)
     out = list(value)
     for i, a, s in zip(places, letters, new):
@@ -85,7 +91,24 @@ def _card(value: str, draw: Callable) -> str:
 def _secret(value: str, draw: Callable) -> str:
     """Hexadecimal secrets stay hexadecimal."""
     alphabet = next((a for a in ("0123456789abcdef", "0123456789ABCDEF") if set(value) <= set(a)), "")
-    return _text(value, draw, alphabet)
+    return _text(value, draw, dict.fromkeys(alphabet, alphabet) or _CLASS)
+
+
+def _name(value: str, draw: Callable) -> str:
+    """One word of a name.
+
+    A known given name becomes the next one in a keyed order of its script and
+    gender.  In others vowels and consonants are permuted, and the last letter,
+    which often tells the gender, stays; a result that is a known given name
+    is permuted again, so that no two names meet in one surrogate.
+    """
+    if value in _GROUP:
+        order = sorted(_GROUP[value], key=lambda name: draw(name.encode()))
+        return order[(order.index(value) + 1) % len(order)]
+    while True:
+        value = _text(value[:-1], draw, _SOUND) + value[-1] if len(value) > 3 else _text(value, draw, _SOUND)
+        if value not in _GROUP:
+            return value
 
 
 def _address(value: str, draw: Callable) -> str:
@@ -105,18 +128,10 @@ class Surrogates:
         if (kind, value) not in self.known:
             if len(self.known) > 50_000:
                 self.known.clear()
-            make = {"card": _card, "ip": _address, "secret": _secret}.get(kind, _text)
+            make = {"card": _card, "ip": _address, "secret": _secret, "name": _name}.get(kind, _text)
             self.known[kind, value] = make(value, self.draw(kind))
         return self.known[kind, value]
 
-    def name(self, gender: str, given: str, family: str) -> str:
-        """A given name of the same gender and script, and a family name of the same letters' kinds."""
-        family = family or " " + given
-        script = "greek" if "Ͱ" <= given[0] < "Ѐ" else "cyrillic" if "Ѐ" <= given[0] < "԰" else "latin"
-        names = GIVEN[script, gender]
-        pick = names[self.draw("given")(given.encode())[0] % len(names)] + " "
-        return pick + self.surrogate("name", f"{given}{family}").split(" ", 1)[1]
-
     def found(self, text: str) -> list[tuple[int, int, str, str]]:
         """start, end, kind and surrogate of each entity, in order and without overlaps."""
         out = []
@@ -134,8 +149,8 @@ class Surrogates:
         for m in NAME.finditer(text) if any(word in text for word in ADDRESS) else ():
             if m[2][0].isupper():
                 family = m[3] if m[3][1:2].isupper() else ""
-                new = self.name(ADDRESS[m[1]], m[2], family)
-                out.append((m.start(2), m.end(2) + len(family), "name", new if family else new.split(" ")[1]))
+                new = " ".join(self.surrogate("name", word) for word in (m[2] + family).split(" "))
+                out.append((m.start(2), m.end(2) + len(family), "name", new))
         out.sort()
         kept: list[tuple[int, int, str, str]] = []
         for entity in out:
@@ -177,9 +192,10 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     Covers e-mail and IP addresses, telephone, card and identity numbers, secrets
     after a telling name, and names after a form of address.  Surrogates depend on
     the key and the value alone, so an entity keeps one surrogate across
-    documents.  Except for given names they are permutations, so that different
-    entities of a kind stay different without a table of all of them.  Null
-    and empty texts stay as they are; repeated rows are each returned.
+    documents, and a person named in full shares the family name with later
+    mentions of it alone.  Surrogates are permutations, so that different entities
+    of a kind stay different without a table of all of them.  Null and empty texts
+    stay as they are; repeated rows are each returned.
     """
     entity = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("kind", pa.string())]))
 
