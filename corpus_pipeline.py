@@ -3,8 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame; ``run``
 writes it as Parquet to the shared folder and passes it on.  All stages but the
 last return the columns of ``documents``.  ``doc_id`` identifies a document:
-rows that share one are kept or dropped together.  Null and empty texts pass the
-stages where nothing speaks against them, and an empty table stays empty.
+rows that share one are kept or dropped together, and rows without one are not
+dropped as copies or for their language.  Null and empty texts pass the stages
+where nothing speaks against them, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -41,9 +42,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its target share of the words; documents of small sources may come up to three times."""
     words = stored(mixing.document_words(docs), "document-words")
-    copies = mixing.mixed(words, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(stored(copies.distinct(), "copies"), "doc_id")
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    copies = mixing.mixed(words, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "source", "copies")
+    copies = stored(copies.distinct(), "copies")
+    same = docs.doc_id.eqNullSafe(copies.doc_id) & docs.source.eqNullSafe(copies.source)
+    each = F.explode(F.sequence(F.lit(1).cast("long"), copies.copies))
+    return docs.join(copies, same).select(*(docs[c] for c in docs.columns), each.alias("_copy")).drop("_copy")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
