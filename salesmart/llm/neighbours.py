@@ -114,23 +114,28 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def usable(rows: DataFrame) -> DataFrame:
-    """vec_id and vector of the rows whose vector is finite, not zero, and as long as most are."""
+    """vec_id and vector of the rows with an id whose vector is finite, not zero, and as long as most are.
+
+    Of rows that share an id the one with the smallest vector counts.
+    """
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
-    length = rows.agg(F.mode(F.size("vector"))).first()[0]
+    length = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return rows.where((F.size("vector") == (length or 0)) & finite & F.exists("vector", lambda x: x != 0))
+    sound = (F.size("vector") == (length or 0)) & finite & F.exists("vector", lambda x: x != 0)
+    return rows.where(F.col("vec_id").isNotNull() & sound).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def nearest(rows: DataFrame, queries: DataFrame, k: int, parts: int = PARTS, probes: int = PROBES) -> DataFrame:
     """query_id, rank, vec_id and score: the k rows found with the largest inner product with each query.
 
     ``rows`` and ``queries`` hold vec_id and embedding; a query does not find the
-    row with its own id.  Null, zero and non-finite vectors take no part.  Ties go
-    to the smaller vec_id; an empty side gives an empty result.  Repeated rows
-    count once.  A part that holds very many rows is compared in blocks.
+    row with its own id.  Null, zero and non-finite vectors take no part, nor do
+    rows without an id.  Ties go to the smaller vec_id; an empty side gives an
+    empty result.  Repeated rows count once.  A part that holds very many rows is
+    compared in blocks.
     """
-    rows = stored(usable(rows).dropDuplicates(["vec_id"]), "vectors")
-    queries = usable(queries).dropDuplicates(["vec_id"])
+    rows = stored(usable(rows), "vectors")
+    queries = usable(queries)
     sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()
     if not len(sample):
         return queries.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "0d as score").limit(0)
@@ -166,12 +171,14 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int, parts: int = PARTS, pro
             for at in range(0, len(asked), 256):
                 some = asked.slice(at, 256)
                 scores = _matrix(some["vector"]) @ vectors.T
-                for query, row in zip(some["vec_id"].to_pylist(), scores):
+                for query, vector, row in zip(some["vec_id"].to_pylist(), _matrix(some["vector"]), scores):
                     row[ids == query] = -np.inf
-                    best = np.flatnonzero(row >= (np.partition(row, -k)[-k] if k < len(row) else -np.inf))
-                    best = best[row[best] > -np.inf]
-                    best = best[np.argsort(-row[best], kind="stable")[:k]]
-                    for column, values in zip(parts, (np.full(len(best), query), ids[best], row[best])):
+                    least = np.partition(row, -k)[-k] if k < len(row) else -np.inf
+                    best = np.flatnonzero((row > -np.inf) & (row >= least - 1e-9 * abs(least)))
+                    # A matrix product may round equal vectors differently, which would break ties wrongly.
+                    exact = (vectors[best] * vector).sum(1)
+                    order = np.argsort(-exact, kind="stable")[:k]
+                    for column, values in zip(parts, (np.full(len(order), query), ids[best[order]], exact[order])):
                         column.append(values)
         return pa.table(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, parts))))
 
