@@ -42,9 +42,31 @@ _GROUP = {name: names for names in GIVEN for name in names}
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 NUMBER = re.compile(r"[+(\d][\d ().\-]{5,}\d(?!\w)")
 ADDRESS_V4 = re.compile(r"(?:\d{1,3}\.){3}\d{1,3}$")
-SECRET = re.compile(r"[=:]\s{0,3}[\"']?([A-Za-z0-9_+/\-]{16,}=*)")
+#: Numbers whose format tells where they end, whatever digits stand next to them.
+FORMATS = re.compile(
+    r"(?<!\d)(?:"
+    r"(?P<ip>(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d))"
+    r"|(?P<card>\d{4}([ -])\d{4}\3\d{4}\3\d{4}|\d{4}[ -]\d{6}[ -]\d{5})"
+    r"|(?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+(?:[ ().-]{0,2}\d){7,15}"
+    r"|0\d(?:[ .-]\d\d){4}"
+    r"|\(?0\d{2,4}\)?[ -](?:\d{3,4}[ -]\d{4}|\d{5,8}))"
+    r"|(?P<number>\d{3}-\d\d-\d{4})"
+    r")(?!\d)"
+)
+SECRET = re.compile(r"[=:]\s{0,3}[\"']?([A-Za-z0-9_+/\-]{8,}=*)")
 SECRET_NAME = re.compile(r"(?:token|secret|password|passwd|key|credential)s?[\"']?\s{0,3}$", re.IGNORECASE)
-NAME = re.compile(r"\b(" + "|".join(map(re.escape, ADDRESS)) + r")\.? ([^\W\d_]+)((?: [^\W\d_]+)?)")
+PASSWORD = re.compile(r"(?:password|passwd|passphrase|pwd)[\"']?\s{0,3}[=:]\s{0,3}(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"',;]+))", re.IGNORECASE)
+LETTERS = re.compile(r"[^\W\d_]+")
+_WORD = r"[^\W\d_]+(?:(?:-|['’](?!s\b))[^\W\d_]+)*"
+_PARTICLE = r"(?:von|van|der|den|de|del|della|di|da|dos|du|la|le|zu|zur|ter|ten|bin|ibn|al|y)"
+NAME = re.compile(r"\b(?:" + "|".join(map(re.escape, ADDRESS)) + rf")\.? ((?:{_PARTICLE} )*{_WORD})((?:(?: [^\W\d_]\.)? (?:{_PARTICLE} )*{_WORD}){{0,3}})")
+NEXT = re.compile(rf"(?: [^\W\d_]\.)? (?:{_PARTICLE} )*({_WORD})")
+#: Words that begin a sentence more often than they continue a name.
+NO_NAMES = set(
+    "A An And As At But By For From He Her His I If In Is It My No Not Of On Or Our She So That The Their Then They This To Was We When With You "
+    "Das Der Die Ein Eine Er Es Im Ist Sie Und Wir El Elle En Et Il La Las Le Les Los Un Une Y В И Из Мы На Он Она Они По С Это Η Ο Οι Και Το Τα".split()
+)
 
 
 def permuted(symbols: list[int], sizes: list[int], draw: Callable[[bytes], bytes]) -> list[int]:
@@ -141,25 +163,60 @@ class Surrogates:
                 out.append((*m.span(), "email", self.surrogate("email", stem) + dot + top))
         for m in SECRET.finditer(text):
             if SECRET_NAME.search(text, max(0, m.start() - 24), m.start()):
-                out.append((*m.span(1), "secret", self.surrogate("secret", m[1])))
+                if len(m[1]) >= 16 or re.search(r"\d", m[1]) and re.search(r"[A-Za-z]", m[1]):
+                    out.append((*m.span(1), "secret", self.surrogate("secret", m[1])))
+        for m in PASSWORD.finditer(text):
+            out.append((*m.span(m.lastindex), "secret", self.surrogate("secret", m[m.lastindex])))
         for m in NUMBER.finditer(text):
             if m.start() and (text[m.start() - 1].isalnum() or text[m.start() - 1] in "_@."):
                 continue
             out += self._numbers(m[0], m.start())
-        for m in NAME.finditer(text) if any(word in text for word in ADDRESS) else ():
-            if m[2][0].isupper():
-                family = m[3] if m[3][1:2].isupper() else ""
-                new = " ".join(self.surrogate("name", word) for word in (m[2] + family).split(" "))
-                out.append((m.start(2), m.end(2) + len(family), "name", new))
-        out.sort()
+        if any(word in text for word in ADDRESS):
+            out += self._names(text)
+        out.sort(key=lambda entity: (entity[0], -entity[1]))
         kept: list[tuple[int, int, str, str]] = []
         for entity in out:
             if not kept or entity[0] >= kept[-1][1]:
                 kept.append(entity)
         return kept
 
+    def _names(self, text: str) -> Iterator[tuple[int, int, str, str]]:
+        """Names after a form of address, and every other mention of their words in the text."""
+        words = set()
+        for m in NAME.finditer(text):
+            if not LETTERS.findall(m[1])[-1][0].isupper():
+                continue
+            end = m.end(1)
+            while (more := NEXT.match(text, end, m.end())) and more[1][0].isupper() and more[1] not in NO_NAMES:
+                end = more.end()
+            name = text[m.start(1) : end]
+            words.update(word for word in LETTERS.findall(name) if word[0].isupper() and len(word) > 1)
+            yield m.start(1), end, "name", LETTERS.sub(lambda w: self.surrogate("name", w[0]) if w[0][0].isupper() else w[0], name)
+        for word in words:
+            at = text.find(word)
+            while at >= 0:
+                end = at + len(word)
+                if not (text[at - 1 : at].isalnum() or text[end : end + 1].isalnum()):
+                    yield at, end, "name", self.surrogate("name", word)
+                at = text.find(word, end)
+
     def _numbers(self, run: str, start: int) -> Iterator[tuple[int, int, str, str]]:
-        """Card numbers, addresses and telephone numbers in a run of digits and separators."""
+        """Numbers of a known format in a run of digits and separators, and what the rest of it holds."""
+        at = 0
+        for m in FORMATS.finditer(run):
+            if m.lastgroup == "ip" and any(int(x) > 255 for x in m[0].split(".")):
+                continue
+            yield from self._others(run[at : m.start()], start + at)
+            yield start + m.start(), start + m.end(), m.lastgroup, self.surrogate(m.lastgroup, m[0])
+            at = m.end()
+        yield from self._others(run[at:], start + at)
+
+    def _others(self, run: str, start: int) -> Iterator[tuple[int, int, str, str]]:
+        """Card numbers, addresses and telephone numbers in a run without known formats."""
+        start += len(run) - len(run := run.lstrip(" ).-"))
+        run = run.rstrip(" (.-")
+        if not run:
+            return
         whole = re.sub(r"\D", "", run)
         if run[0] in "+(" or 7 <= len(whole) <= 11 and re.search(r"\d[ ().\-]+\d", run) and not re.search(r"\d\.\d", run):
             if 7 <= len(whole) <= 15:
@@ -190,7 +247,8 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """doc_id, text with surrogates, and the entities replaced (start, length, kind) in the original text.
 
     Covers e-mail and IP addresses, telephone, card and identity numbers, secrets
-    after a telling name, and names after a form of address.  Surrogates depend on
+    after a telling name, and names after a form of address with all other
+    mentions of them in the same text.  Surrogates depend on
     the key and the value alone, so an entity keeps one surrogate across
     documents, and a person named in full shares the family name with later
     mentions of it alone.  Surrogates are permutations, so that different entities
