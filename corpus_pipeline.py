@@ -50,8 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of at most 1,024."""
-    return packing.pack_documents(docs, packing.default_vocabulary(), SEQUENCE, keep_ids=False)
+    """Place the tokens of all documents, with their ids, in sequences of at most 1,024."""
+    return packing.pack_documents(docs, packing.default_vocabulary(), SEQUENCE)
 
 
 STAGES = [

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 100_000
 
 
-def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+def numbered(rows: DataFrame, group: str, order: list[str], name: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... within each non-null ``group``, the same on every run.
 
     Rows are hashed by ``order``, which should identify them, into blocks of
-    about BLOCK_ROWS; a row's number is its place in its block plus the sizes
+    about ``block_rows``; a row's number is its place in its block plus the sizes
     of the group's earlier blocks.  ``rows`` is read three times: store it first.
     """
-    blocks = rows.count() // BLOCK_ROWS + 1
+    blocks = rows.count() // block_rows + 1
     rows = rows.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(blocks)))
     earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (

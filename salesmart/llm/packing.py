@@ -22,6 +22,7 @@ from .words import SPACE, pieces_of, span_hashes, text_bytes
 #: The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 0  # the id that follows each document
+BLOCK_PIECES = 8_192  # pieces of one length, with their ids, that one task numbers
 
 Pattern = tuple[list[tuple[int, int]], int]  # (length, times) in order, and how many sequences are alike
 
@@ -138,13 +139,12 @@ def token_ids(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarray]
     return out, total[np.searchsorted(starts, offsets)]
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, size: int, keep_ids: bool = True) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
     """Token ids of each document and its end id, cut into pieces of ``size`` and a rest.
 
-    Returns doc_id, start, length, ids_crc32 (of the ids as little-endian
-    32-bit integers), doc_tokens and, if asked for, the ids.  A null text is
-    empty and gives the end id alone.  ``vocabulary`` is the path of a rank file
-    that every worker can open.
+    Returns doc_id, start, length, doc_tokens and the ids.  A null text is empty
+    and gives the end id alone.  ``vocabulary`` is the path of a rank file that
+    every worker can open.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,21 +152,27 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, keep_ids: bool = T
             ids, offsets = token_ids(batch["text"], vocabulary)
             rows = []
             for doc_id, a, b in zip(batch["doc_id"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
-                own = np.append(ids[a:b], np.uint32(END)).astype("<u4")
+                own = np.append(ids[a:b], np.uint32(END)).astype(np.int32)
                 for start in range(0, len(own), size):
                     part = own[start : start + size]
-                    rows.append((doc_id, start, len(part), zlib.crc32(part), len(own), part if keep_ids else None))
+                    rows.append((doc_id, start, len(part), len(own), part))
             if rows:
-                types = [pa.int64()] * 5 + [pa.list_(pa.int32())]
-                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)][: 5 + keep_ids], names=names[: 5 + keep_ids])
+                types = [pa.int64()] * 4 + [pa.list_(pa.int32())]
+                names = ["doc_id", "start", "length", "doc_tokens", "ids"]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    kind = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * keep_ids
+    kind = "doc_id long, start long, length long, doc_tokens long, ids array<int>"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, kind)
 
 
+def _checksums(ids: pa.ListArray) -> list[int]:
+    """CRC-32 of each list as little-endian 32-bit integers."""
+    ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4", copy=False)
+    return [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+
 def packed(pieces: DataFrame, size: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces (doc_id, start, length up to ``size``).
+    """Add ``sequence_id``, ``offset`` and ``ids_crc32`` to pieces (doc_id, start, length up to ``size``, ids).
 
     The driver sees one count per length and plans patterns from those; pieces
     then take the patterns' places by their rank among pieces of equal length.
@@ -175,8 +181,9 @@ def packed(pieces: DataFrame, size: int) -> DataFrame:
     """
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     if not counts:
-        return pieces.selectExpr("*", "0L as sequence_id", "0L as offset")
-    names = [*pieces.columns, "sequence_id", "offset"]
+        return pieces.selectExpr("*", "0L as sequence_id", "0L as offset", "0L as ids_crc32")
+    added = ["sequence_id", "offset", "ids_crc32"]
+    names = [*pieces.columns, *added]
     keys, bases, offsets = _places(shortest_pack_first(counts, size))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,17 +191,18 @@ def packed(pieces: DataFrame, size: int) -> DataFrame:
             key = batch["length"].to_numpy() << 40 | batch["_rank"].to_numpy()
             at = np.searchsorted(keys, key, "right") - 1
             columns = [batch[c] for c in batch.schema.names if c != "_rank"]
-            columns += [pa.array(bases[at] + key - keys[at]), pa.array(offsets[at])]
+            columns += [pa.array(bases[at] + key - keys[at]), pa.array(offsets[at]), pa.array(_checksums(batch["ids"]), pa.int64())]
             yield pa.record_batch(columns, names=names)
 
-    ranked = numbered(pieces, "length", ["doc_id", "start"], "_rank").select(*pieces.columns, "_rank")
-    kind = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    ranked = numbered(pieces, "length", ["doc_id", "start"], "_rank", BLOCK_PIECES).select(*pieces.columns, "_rank")
+    kind = StructType([*pieces.schema, *(StructField(name, LongType()) for name in added)])
     return ranked.mapInArrow(place, kind)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, keep_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024) -> DataFrame:
     """Whole documents as pieces placed in sequences of at most ``size`` tokens, with their ids."""
-    return packed(stored(token_pieces(docs, vocabulary, size, keep_ids), "token-pieces"), size)
+    pieces = packed(stored(token_pieces(docs, vocabulary, size), "token-pieces"), size)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "sequence_id", "offset")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

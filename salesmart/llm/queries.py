@@ -30,9 +30,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of at most 1,024 and tell where each piece lies."""
+    """Pack the tokens of all documents into sequences of at most 1,024: the ids of each piece and where it lies."""
     docs = _table(spark, data_dir, "documents")
-    return packing.pack_documents(docs, packing.default_vocabulary(), SEQUENCE, keep_ids=False)
+    return packing.pack_documents(docs, packing.default_vocabulary(), SEQUENCE)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
