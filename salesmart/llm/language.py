@@ -16,7 +16,8 @@ from .words import LOWER, SPACE, pieces_of, text_bytes, word_spans
 UNKNOWN = "und"
 CODES = 1 << 16  # hash values of three neighbouring bytes
 SWITCH = 12.0  # natural-log score that a change of language costs
-CELLS = 1 << 21  # words held at once by the Viterbi step
+CELLS = 1 << 23  # scores, one per word and language, held at once by the Viterbi step
+TABLE_CELLS = 1 << 25  # scores of byte triples held at once
 
 #: First code point of each range, and the script it starts.
 SCRIPTS = [
@@ -29,6 +30,7 @@ SCRIPTS = [
 ]
 NAMES = ["common", "latin", *sorted({name for _, name in SCRIPTS} - {"common", "latin"})]
 _LETTER = re.compile(r"[^\W\d_]")
+LETTER = r"[\p{L}\p{Nl}\p{No}]"  # the same for Spark
 
 
 def _script_table() -> np.ndarray:
@@ -74,8 +76,9 @@ class LanguageModel:
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn from every document (text, lang) with both; counts of byte triples and of scripts by language.
 
-    A language is a candidate for a script if at least a thousandth of the
-    script's words are in it.  The driver sees CODES counts per language.
+    A language is a candidate for a script if at least a thousandth of its own
+    words are in that script, however small its share of the documents is.  The
+    label ``und`` counts as none.  The driver sees CODES counts per language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +96,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
             at = np.flatnonzero(counts)
             yield pa.record_batch([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], names=["lang", "code", "n"])
 
-    counted = docs.where("text is not null and lang is not null").select("text", "lang").mapInArrow(count, "lang string, code long, n long")
+    counted = docs.where(F.col("text").isNotNull() & (F.col("lang") != UNKNOWN)).select("text", "lang").mapInArrow(count, "lang string, code long, n long")
     found = counted.groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(found["lang"].unique())
     counts = np.zeros((CODES + len(NAMES), len(languages)))
@@ -101,30 +104,44 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     smooth = counts[:CODES] + 0.5
     scores = np.log(smooth / smooth.sum(0)) if languages else smooth
     words = counts[CODES:]
-    allowed = words * 1000 >= words.sum(1, keepdims=True)
+    allowed = (words > 0) & (words * 1000 >= words.sum(0))
+    allowed[~allowed.any(1)] = True
     allowed[NAMES.index("common")] = True
     return LanguageModel(languages, (scores - (scores.mean(1, keepdims=True) if languages else 0)).astype(np.float32), allowed)
 
 
+def _word_scores(table: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each word's rows of the table, some words at a time."""
+    out = np.empty((len(starts), table.shape[1]), np.float32)
+    ends, at = np.append(starts[1:], len(codes)), 0
+    while at < len(starts):
+        upto = max(at + 1, int(np.searchsorted(ends, starts[at] + TABLE_CELLS // table.shape[1], "right")))
+        out[at:upto] = np.add.reduceat(table[codes[starts[at] : ends[upto - 1]]], starts[at:upto] - starts[at], axis=0)
+        at = upto
+    return out
+
+
 def best_paths(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """The best label of each word, where each change of label within a text costs ``switch``.
 
     Texts of similar length take each Viterbi step together.
     """
-    out = np.zeros(len(scores), np.uint8)
+    languages = scores.shape[1]
+    kind = np.min_scalar_type(languages)
+    out = np.zeros(len(scores), kind)
     sizes = np.diff(first)
     order = np.argsort(-sizes, kind="stable")
     order = order[sizes[order] > 0]
     at = 0
     while at < len(order):
         longest = int(sizes[order[at]])
-        group = order[at : at + max(1, CELLS // longest)]
+        group = order[at : at + max(1, CELLS // (longest * languages))]
         group = group[sizes[group] * 4 >= longest]
         at += len(group)
         rows, own = first[group], sizes[group]
-        came = np.zeros((longest, len(group), scores.shape[1]), np.uint8)
+        came = np.zeros((longest, len(group), languages), kind)
         total = scores[rows].copy()
-        same = np.arange(scores.shape[1], dtype=np.uint8)
+        same = np.arange(languages, dtype=kind)
         live = np.searchsorted(-own, -np.arange(longest), "left")  # texts with a word at this step come first
         for t in range(1, longest):
             n = live[t]
@@ -155,11 +172,11 @@ def language_spans(docs: DataFrame, model: LanguageModel, switch: float = SWITCH
     span = pa.list_(pa.struct([("first_word", pa.int64()), ("words", pa.int64()), ("lang", pa.string())]))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in pieces_of(whole, size=1 << 23)):
+        for batch in (piece for whole in batches for piece in pieces_of(whole, size=(1 << 25) // max(4, len(languages)))):
             letters = [bool(languages and t and _LETTER.search(t)) for t in batch["text"].to_pylist()]
             codes, starts, scripts, first = _features(batch["text"])
             if len(starts) and languages:
-                words = np.add.reduceat(table[codes], starts, axis=0)
+                words = _word_scores(table, codes, starts)
                 words[~allowed[scripts]] = -1000
                 path = best_paths(words, first, switch)
             rows = []
