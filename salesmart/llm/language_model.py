@@ -39,14 +39,18 @@ def _ids(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _indexed(batch: pa.RecordBatch) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """Id of the block, its distinct words, and the token sequence as indexes with each text's end position."""
+    """Id of the block, its distinct words, and the token sequence as indexes with each text's end position.
+
+    The id tells ids and texts alike, so only blocks that ask the same share one.
+    """
     hashes, first = word_hashes(batch["text"])
     sizes = np.diff(first)
     stream = np.full(len(hashes) + len(batch), END)
     stream[np.arange(len(hashes)) + np.repeat(np.arange(len(batch)), sizes)] = hashes
     words, sequence = np.unique(np.append(stream, END), return_inverse=True)
     ids = _ids(batch).view(np.uint64)
-    block = int(mix(np.array([mix(ids + np.arange(len(ids), dtype=np.uint64)).sum()], np.uint64)).view(np.int64)[0])
+    sums = [mix(values + mix(np.arange(len(values), dtype=np.uint64))).sum() for values in (ids, stream)]
+    block = int(mix(mix(np.array(sums[:1], np.uint64)) + np.array(sums[1:], np.uint64)).view(np.int64)[0])
     return block, words, sequence[:-1], first[1:] + np.arange(1, len(batch) + 1)
 
 
@@ -140,7 +144,8 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
 
     def combine(table: pa.Table) -> pa.Table:
         rows = sorted(zip(*(table[c].to_pylist() for c in ("shard", "a", "b", "c", "d", "e"))), key=lambda r: r[0])
-        read = lambda column, kind: np.concatenate([np.frombuffer(r[column], kind) for r in rows if r[0] >= 0] or [np.zeros(0, kind)])
+        answered = {r[0]: r for r in rows if r[0] >= 0}.values()  # equal blocks got equal answers: one of each shard
+        read = lambda column, kind: np.concatenate([np.frombuffer(r[column], kind) for r in answered] or [np.zeros(0, kind)])
         counts, rest, codes = read(1, np.int64), read(2, np.float32), read(3, np.uint8)
         out = []
         for _, ids, words, sequence, ends, unnamed in (r for r in rows if r[0] < 0):
