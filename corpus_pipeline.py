@@ -56,8 +56,13 @@ def _one_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFram
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
+    """Drop documents in which no language can be recognised.
+
+    Without any labels to learn from, those are the texts without a letter.
+    """
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(language.LETTER))
     rows = _keyed(docs)
     spans = language.language_spans(_texts(rows), model)
     return _without(rows, spans.where(F.col("lang_pred") == language.UNKNOWN).select(F.col("doc_id").alias("_row")))

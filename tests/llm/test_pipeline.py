@@ -37,6 +37,11 @@ def test_near_copies_leave_one_row(spark):
     assert left(corpus_pipeline.drop_near_copies, spark, [(None, A), (None, near), (3, near), (3, A)]).total() == 1
 
 
+def test_unlabelled_documents_pass_the_language_stage(spark):
+    got = left(corpus_pipeline.identify_language, spark, [(1, A), (None, B), (3, None), (4, "12 !!"), (None, "")])
+    assert got == {(1, A): 1, (None, B): 1}
+
+
 def test_the_pipeline_ends_in_token_ids(spark, tmp_path):
     rows = [(1, A, "en", "s"), (1, A, "en", "s"), (None, B, None, "s")]
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
