@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +29,8 @@ SCRIPTS = [
     (0x3400, "han"), (0xA000, "other"), (0xAC00, "hangul"), (0xD800, "other"), (0xF900, "han"), (0xFB00, "other"),
 ]
 NAMES = ["common", "latin", *sorted({name for _, name in SCRIPTS} - {"common", "latin"})]
-_LETTER = re.compile(r"[^\W\d_]")
-LETTER = r"[\p{L}\p{Nl}\p{No}]"  # the same for Spark
+LETTER = r"\p{L}"  # a pattern for Python's regex and for Spark; numbers such as "²" are none
+_LETTER = regex.compile(LETTER)
 
 
 def _script_table() -> np.ndarray:
@@ -172,7 +172,7 @@ def language_spans(docs: DataFrame, model: LanguageModel, switch: float = SWITCH
     span = pa.list_(pa.struct([("first_word", pa.int64()), ("words", pa.int64()), ("lang", pa.string())]))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in pieces_of(whole, size=(1 << 25) // max(4, len(languages)))):
+        for batch in (piece for whole in batches for piece in pieces_of(whole, size=min(1 << 21, (1 << 25) // max(4, len(languages))))):
             letters = [bool(languages and t and _LETTER.search(t)) for t in batch["text"].to_pylist()]
             codes, starts, scripts, first = _features(batch["text"])
             if len(starts) and languages:

@@ -21,6 +21,7 @@ from .words import mix, pieces_of, word_hashes
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and for the start of the next
 SHARD_BYTES = 24 << 20
+BLOCK_BYTES = 1 << 23  # of text; larger blocks send fewer repeated pairs but need more memory
 _KIND = "block long, shard int, a binary, b binary, c binary, d binary, e binary, tokens long, types long"
 _NAMES = ["block", "shard", "a", "b", "c", "d", "e", "tokens", "types"]
 
@@ -82,13 +83,13 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
     shards = max(least, size // SHARD_BYTES)
 
     def structure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in pieces_of(whole)):
+        for batch in (piece for whole in batches for piece in pieces_of(whole, size=BLOCK_BYTES)):
             block, words, sequence, ends = _indexed(batch)
             unnamed = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
             yield _rows([_row(block, -1, _ids(batch), words, sequence.astype(np.uint32), ends, unnamed)])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in pieces_of(whole)):
+        for batch in (piece for whole in batches for piece in pieces_of(whole, size=BLOCK_BYTES)):
             block, words, sequence, ends = _indexed(batch)
             learned = np.repeat(batch["train"].to_numpy(zero_copy_only=False), np.diff(ends, prepend=0))
             counts = np.bincount(sequence[learned], minlength=len(words)).astype(np.uint32)

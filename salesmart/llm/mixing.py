@@ -43,10 +43,12 @@ def mixed(rows: DataFrame, weights: list[float], most: float = 3.0) -> DataFrame
     budget ends in is refined at the next level, so nothing is sorted.  Equal
     seeds give nested choices: a larger budget keeps what a smaller one took.
     A source misses its target by about half a document at most, counting rows
-    with one doc_id as one document.  Null sources form a source of their own.
+    with one doc_id as one document.  Rows without doc_id count each for itself,
+    by their place in the stored table.  Null sources form a source of their own.
     """
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    rows = rows.withColumn("_key", key).withColumn("_hash", F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - BITS * LEVELS))
+    place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    rows = rows.withColumn("_key", key).withColumn("_hash", F.shiftrightunsigned(F.xxhash64("doc_id", place), 64 - BITS * LEVELS))
     sizes = rows.groupBy("_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most).withColumn(
         "_whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import base64
 import functools
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -17,7 +17,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from .numbering import numbered
 from .storage import stored
-from .words import SPACE, pieces_of, span_hashes, text_bytes
+from .vocabulary import byte_level_tokens
+from .words import SPACE, pieces_of, span_hashes, text_bytes, visible_ends
 
 #: The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -81,12 +82,11 @@ def _places(patterns: list[Pattern]) -> tuple[np.ndarray, ...]:
 def _encoding(path: str):
     import tiktoken
 
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    ranks, added = byte_level_tokens(path)
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths, {t.encode(): i for t, i in added.items()}
 
 
 def _encoded(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, plain: np.ndarray, vocabulary: str):
@@ -96,7 +96,7 @@ def _encoded(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, plain: np.n
     joined, so they are encoded in one go; the byte length of each token tells
     where they end.  The others are encoded one by one.
     """
-    encoding, token_bytes = _encoding(vocabulary)
+    encoding, token_bytes, added = _encoding(vocabulary)
     joint = SPACE[data[starts]] & plain[ends - 1]
     order = np.concatenate((np.flatnonzero(joint), np.flatnonzero(~joint)))
     raw = data.tobytes()
@@ -105,7 +105,8 @@ def _encoded(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, plain: np.n
     ids = encoding.encode_to_numpy(b"".join([raw[a:b] for a, b in spans[:n]]).decode())
     upto = np.cumsum(token_bytes[ids])
     last = np.searchsorted(upto, np.cumsum((ends - starts)[order[:n]])) + 1
-    single = [encoding.encode_to_numpy(raw[a:b].decode()) for a, b in spans[n:]]
+    encoded = lambda piece: [added[piece]] if piece in added else encoding.encode_to_numpy(piece.decode())
+    single = [np.array(encoded(raw[a:b]), np.uint32) for a, b in spans[n:]]
     counts = np.concatenate((np.diff(last, prepend=0), np.array([len(x) for x in single], np.int64)))
     flat = np.concatenate((ids, *single)).astype(np.uint32)
     begin, sizes = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
@@ -117,18 +118,21 @@ def token_ids(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarray]
     """Token ids of all texts in order, and n + 1 offsets between the texts.
 
     Texts are cut before white space that follows a visible character, where
-    the vocabulary's pattern always cuts as well, and each distinct piece is
-    encoded once.
+    the vocabulary's pattern always cuts as well, and around added tokens, which
+    keep their own ids.  Each distinct piece is encoded once.
     """
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-    # ASCII, or the end of a two-byte character from U+00C0 on: no Unicode white space ends so.
-    plain = (data < 0x80) & ~SPACE[data]
-    plain[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    plain = visible_ends(data)
     cut = np.zeros(len(data), bool)
     cut[1:] = SPACE[data[1:]] & plain[:-1]
     cut[offsets[offsets < len(data)]] = True
+    for token in _encoding(vocabulary)[2]:
+        for found in re.finditer(re.escape(token), data.tobytes()):
+            if np.searchsorted(offsets, found.start(), "right") == np.searchsorted(offsets, found.end(), "left"):
+                cut[found.start()] = True
+                cut[found.end() : found.end() + 1] = True
     starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(data))
     _, first, which = np.unique(span_hashes(data, starts, ends, fold_case=False), return_index=True, return_inverse=True)
@@ -143,8 +147,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
     """Token ids of each document and its end id, cut into pieces of ``size`` and a rest.
 
     Returns doc_id, start, length, doc_tokens and the ids.  A null text is empty
-    and gives the end id alone.  ``vocabulary`` is the path of a rank file that
-    every worker can open.
+    and gives the end id alone.  ``vocabulary`` is the path of a byte-level
+    tokenizer file in JSON that every worker can open.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,5 +216,5 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 
 def default_vocabulary() -> str:
-    """The byte-level rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The byte-level tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

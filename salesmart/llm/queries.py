@@ -6,10 +6,12 @@ settings, over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language, language_model, mixing, near_duplicates as near_duplicate, neighbours, packing, quality, sharding, surrogates
+from . import exact_dedup, language, language_model, mixing, near_duplicates as near_duplicate, neighbours, packing, quality, sharding, surrogates, token_alignment
 from .storage import stored
 
 SHARDS = 24
@@ -91,3 +93,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned without labels, and whether to keep it."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return quality.quality_scores(docs, quality.fit_quality(docs))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how the tokens of a byte-level and a sentence-piece vocabulary align, and how common their links are."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    rows = token_alignment.token_alignment(_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    numbers = ["n_a", "n_b", "n_groups", "n_links"]
+    supported = token_alignment.with_link_support(rows.select("doc_id", *numbers, digest, "links"))
+    return supported.select("doc_id", *numbers, "n_best", "count_sum", "groups_sha256")

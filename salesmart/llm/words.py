@@ -89,6 +89,13 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, offsets)
 
 
+def visible_ends(data: np.ndarray) -> np.ndarray:
+    """Bytes that surely end a visible character: ASCII, or two bytes from U+00C0 on, where no white space is."""
+    out = (data < 0x80) & ~SPACE[data]
+    out[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    return out
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and for each text the index of its first word."""
     data, offsets = text_bytes(texts)
@@ -96,7 +103,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends), first
 
 
-def pieces_of(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 24):
+def pieces_of(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 21):
     """Slices of a batch that hold about ``size`` bytes of text each (one longer text stands alone)."""
     lengths = np.diff(text_bytes(batch[column])[1])
     totals, first = np.cumsum(lengths), 0

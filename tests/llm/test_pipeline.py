@@ -42,6 +42,14 @@ def test_unlabelled_documents_pass_the_language_stage(spark):
     assert got == {(1, A): 1, (None, B): 1}
 
 
+def test_sources_without_ids_keep_their_share(spark):
+    rows = [(None, A, None, source) for source in "abc" for _ in range(400)]
+    docs = stored(spark.createDataFrame(rows, SCHEMA), "test-stage")
+    got = collections.Counter(r.source for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert all(abs(got[source] - n) <= 1 for source, n in {"a": 750, "b": 300, "c": 150}.items())
+    assert corpus_pipeline.mix_sources(spark, docs.limit(0), "").count() == 0
+
+
 def test_the_pipeline_ends_in_token_ids(spark, tmp_path):
     rows = [(1, A, "en", "s"), (1, A, "en", "s"), (None, B, None, "s")]
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
