@@ -89,7 +89,12 @@ def _encoding(path: str):
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths, {t.encode(): i for t, i in added.items()}
 
 
-def _encoded(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, plain: np.ndarray, vocabulary: str):
+def token_sizes(vocabulary: str) -> np.ndarray:
+    """How many bytes each token stands for, by id."""
+    return _encoding(vocabulary)[1]
+
+
+def encoded_parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, plain: np.ndarray, vocabulary: str):
     """The ids of all pieces, one after another, and how many each has.
 
     Pieces from white space to a visible character keep their tokens when
@@ -136,7 +141,7 @@ def token_ids(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarray]
     starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(data))
     _, first, which = np.unique(span_hashes(data, starts, ends, fold_case=False), return_index=True, return_inverse=True)
-    flat, begin, sizes = _encoded(data, starts[first], ends[first], plain, vocabulary)
+    flat, begin, sizes = encoded_parts(data, starts[first], ends[first], plain, vocabulary)
     n = sizes[which]
     total = np.concatenate(([0], np.cumsum(n)))
     out = flat[np.arange(total[-1]) + np.repeat(begin[which] - total[:-1], n)]

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -13,15 +14,34 @@ from tokenizers import Tokenizer
 from salesmart.llm import token_alignment as alignment
 
 
-def test_groups_end_where_both_sequences_do():
+def test_intervals_are_cut_at_all_common_ends():
     rng = random.Random(3)
-    for _ in range(2000):
-        size = rng.randint(1, 40)
-        a, b = (sorted({*rng.sample(range(1, size + 1), rng.randint(0, size)), size}) for _ in "ab")
-        cuts = [0, *(sorted(set(a) & set(b)))]
-        of = lambda ends, low, high: [i for i, e in enumerate(ends) if low < e <= high]
-        want = [(x[0], x[-1] + 1, y[0], y[-1] + 1) for low, high in zip(cuts, cuts[1:]) for x, y in [(of(a, low, high), of(b, low, high))]]
-        assert alignment.aligned_groups(a, b) == want
+    for most in (5, 40, 400):
+        for _ in range(300):
+            a, b, firsts, lasts, want, at = [], [], [], [], [], 0
+            for _ in range(rng.randint(1, 5)):
+                size = rng.randint(1, most)
+                own, other = (sorted({*rng.sample(range(1, size + 1), rng.randint(0, size)), size}) for _ in "ab")
+                firsts.append(len(a))
+                want += [len(a) + i for i, end in enumerate(own[:-1]) if end in other]
+                a, b, at = a + [at + x for x in own], b + [at + x for x in other], at + size
+                lasts.append(len(a) - 1)
+            assert alignment.common_ends(*map(np.array, (a, b, firsts, lasts))).tolist() == want
+
+
+def test_links_of_long_groups_are_counted(monkeypatch):
+    rng = np.random.default_rng(2)
+    a, b, cuts = rng.integers(0, 9, 60), rng.integers(0, 9, 60), np.array([0, 5, 6, 40, 60])
+
+    def counted():
+        out = Counter()
+        for group, pair, n in zip(*map(np.ndarray.tolist, alignment._links(a, b, cuts, cuts))):
+            out[group, pair] += n
+        return out
+
+    one_by_one = counted()
+    monkeypatch.setattr(alignment, "COMPARED", 30)
+    assert counted() == one_by_one and one_by_one.total() == 25 + 1 + 34 * 34 + 400
 
 
 @pytest.fixture(scope="module")
