@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import MONEY, as_double, ratio_pct, utc_date
+from salesmart.functions.columns import MONEY, as_double, ratio_pct, rounded_ratio, utc_date
 from salesmart.operators.cleaning import latest_sales
 from salesmart.operators.enrich import broadcast_if_small
 
@@ -287,7 +287,7 @@ def weekday_holiday_sales(clean_sales: DataFrame, date_dim: DataFrame) -> DataFr
         "is_holiday",
         as_double("s").alias("total_sales"),
         F.col("n").cast("bigint").alias("total_orders"),
-        as_double(F.round(F.col("s") / F.col("n"), 2)).alias("avg_order_value"),
+        as_double(rounded_ratio(F.col("s"), F.col("n"))).alias("avg_order_value"),
     )
 
 

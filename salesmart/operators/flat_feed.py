@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import amount_band
+from salesmart.operators.enrich import broadcast_if_small
 from salesmart.schemas import RAW_SALES_FEED
 from salesmart.sources.tables import csv_reader
 
@@ -136,3 +137,40 @@ def cleaning_funnel(scanned: DataFrame) -> DataFrame:
         F.count_if(parsed).alias("rows_parsed"),
         F.count_if(kept).alias("rows_kept"),
     )
+
+
+# Repair ------------------------------------------------------------------------------
+
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+GROUPED_DECIMAL = r"^[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?$"
+DATE_FORMATS = {ISO_DATE: "yyyy-MM-dd", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$": "dd/MM/yyyy"}
+
+
+def repair_flat_feed(scanned: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each distinct row of the scanned feed with what could be recovered from it, or why nothing was.
+
+    ``outcome`` is the first rule that a row breaks: ``incomplete``, ``bad_id``,
+    ``bad_amount``, ``bad_date`` or ``non_positive``; otherwise ``accepted``.
+    Outer spaces, commas between thousands and day-first dates are only a matter
+    of format.  ``regions`` (cleaned) names the region, whatever its case.
+    """
+    text = {c: F.trim(c) for c in REQUIRED}
+    amount = F.when(text["amount"].rlike(GROUPED_DECIMAL), F.replace(text["amount"], F.lit(","), F.lit("")).try_cast(AMOUNT))
+    day = F.coalesce(*(F.when(text["sale_date"].rlike(p), F.try_to_date(text["sale_date"], f)) for p, f in DATE_FORMATS.items()))
+    missing = F.lit(False)
+    for c in REQUIRED:
+        missing |= F.col(c).isNull()
+    positive = ~text["amount"].startswith("-") & text["amount"].rlike("[1-9]")
+    outcome = (
+        F.when(missing, "incomplete")
+        .when(~text["sale_id"].rlike(WHOLE_NUMBER), "bad_id")
+        .when(F.col("_amount").isNull(), "bad_amount")
+        .when(F.col("_day").isNull(), "bad_date")
+        .when(~positive, "non_positive")
+        .otherwise("accepted")
+    )
+    names = regions.groupBy(F.lower(F.trim("region_name")).alias("_region")).agg(F.min_by("region_name", "region_id").alias("_name"))
+    rows = scanned.distinct().withColumns({"_amount": amount, "_day": day}).withColumn("outcome", outcome)
+    rows = rows.withColumn("_region", F.lower(text["region"])).join(broadcast_if_small(names), "_region", "left")
+    found = {"amount_value": "_amount", "sale_day": "_day", "region_name": "_name"}
+    return rows.select(*scanned.columns, *(F.when(F.col("outcome") == "accepted", F.col(c)).alias(n) for n, c in found.items()), "outcome")

@@ -236,3 +236,14 @@ def silver_partition_layout(spark: SparkSession, silver_sales: DataFrame, path:
 
 def read_flat_feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_sales_feed")
+
+
+def flat_feed_repair(spark: SparkSession, scanned: DataFrame, regions: DataFrame, base: str) -> DataFrame:
+    """Repair the scanned feed, store accepted rows and quarantined ones as two tables, and return both.
+
+    One write fills ``<base>/table=accepted`` and ``<base>/table=quarantine``.
+    """
+    rows = flat_feed.repair_flat_feed(scanned, regions)
+    table = F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantine")
+    rows.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(base)
+    return spark.read.schema(rows.schema).parquet(base).select(rows.columns)

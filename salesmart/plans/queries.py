@@ -31,6 +31,7 @@ from salesmart.operators import (
 from salesmart.plans import jobs
 from salesmart.schemas import CRITICAL_COLUMNS, SALES_TRANSACTIONS, STAR_TABLES
 from salesmart.session import scratch_dir
+from salesmart.streaming import gold
 from salesmart.streaming import jobs as stream_jobs
 from salesmart.streaming import sinks as stream_sinks
 from salesmart.streaming import sources as stream_sources
@@ -448,6 +449,13 @@ def flat_sales_etl(spark: SparkSession, root: str) -> DataFrame:
     return jobs.flat_sales_etl(spark, jobs.read_flat_feed(spark, root), scratch_dir(spark, "flat_sales_etl"))
 
 
+def flat_feed_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Recovers flat-feed rows that only their format would cost, and quarantines the rest with a reason."""
+    return jobs.flat_feed_repair(
+        spark, flat_feed_scan(spark, root), clean_regions(spark, root), scratch_dir(spark, "flat_feed_repair")
+    )
+
+
 def silver_partition_layout(spark: SparkSession, root: str) -> DataFrame:
     """Writes silver sales partitioned by year and month and counts each partition read back."""
     return jobs.silver_partition_layout(
@@ -555,17 +563,34 @@ def stream_returns_match(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/matched")
 
 
+def _stored_dimensions(spark: SparkSession, root: str, base: str) -> dict[str, DataFrame]:
+    """The cleaned dimensions, stored once so that batches need not clean them again."""
+    cleaners = {
+        "customers": cleaning.clean_customers,
+        "products": cleaning.clean_products,
+        "stores": cleaning.clean_stores,
+        "regions": cleaning.clean_regions,
+        "promotions": cleaning.clean_promotions,
+    }
+    for name, clean in cleaners.items():
+        clean(read_table(spark, root, name)).write.parquet(f"{base}/dimensions/{name}")
+    return {name: spark.read.parquet(f"{base}/dimensions/{name}") for name in cleaners}
+
+
+def gold_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Lands the sales in three parts by ingest time, merges each into the gold tables, and totals those."""
+    base = scratch_dir(spark, "gold_incremental_refresh")
+    sales = read_table(spark, root, "sales_transactions")
+    sales.repartitionByRange(3, "ingest_ts").write.parquet(f"{base}/landing")
+    landed = stream_sources.landed_sales(spark, f"{base}/landing", max_files_per_trigger=1)
+    _await(gold.start_gold_refresh(landed, _stored_dimensions(spark, root, base), f"{base}/gold", f"{base}/checkpoint"))
+    return gold.gold_totals(spark, f"{base}/gold")
+
+
 def silver_sales_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Streams landed sales into a silver table merged by sale id."""
     base = scratch_dir(spark, "silver_sales_upsert")
-    raw = read_tables(spark, root, ("customers", "products", "stores", "regions", "promotions"))
-    dims = {
-        "customers": cleaning.clean_customers(raw["customers"]),
-        "products": cleaning.clean_products(raw["products"]),
-        "stores": cleaning.clean_stores(raw["stores"]),
-        "regions": cleaning.clean_regions(raw["regions"]),
-        "promotions": cleaning.clean_promotions(raw["promotions"]),
-    }
+    dims = _stored_dimensions(spark, root, base)
     sales = stream_sources.landed_sales(spark, stream_sources.table_glob(root, "sales_transactions"))
     _await(upsert.start_silver_sales_upsert(sales, dims, f"{base}/silver", f"{base}/checkpoint"))
     return upsert.read_silver(spark, f"{base}/silver")
@@ -588,6 +613,11 @@ def return_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return ml.return_risk_scores(features)
 
 
+def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of each past customer to buy nothing in the coming quarter."""
+    return ml.churn_risk_scores(clean_sales(spark, root), read_table(spark, root, "customers"))
+
+
 def monthly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units forecast per category for the quarter after the cutoff."""
     return ml.monthly_demand_forecast(clean_sales(spark, root), clean_products(spark, root))

@@ -51,7 +51,7 @@ def append_new_landings(batch: DataFrame, table: str) -> None:
         dates = [r.landing_date for r in new.select("landing_date").distinct().collect()]
         held = spark.read.schema(new.schema).parquet(table).where(F.col("landing_date").isin(dates))
         new = new.join(held.select("landing_date", "sale_id", "ingest_ts"), ["landing_date", "sale_id", "ingest_ts"], "left_anti")
-    new.repartition("landing_date").write.mode("append").partitionBy("landing_date").parquet(table)
+    new.hint("rebalance", "landing_date").write.mode("append").partitionBy("landing_date").parquet(table)
 
 
 def start_incremental_sales_ingest(
