@@ -23,6 +23,7 @@ from .words import SPACE, pieces_of, span_hashes, text_bytes, visible_ends
 #: The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 0  # the id that follows each document
+BLOCK_BYTES = 1 << 22  # of text that is tokenised in one go; each distinct part is encoded once
 BLOCK_PIECES = 8_192  # pieces of one length, with their ids, that one task numbers
 
 Pattern = tuple[list[tuple[int, int]], int]  # (length, times) in order, and how many sequences are alike
@@ -157,18 +158,17 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in pieces_of(whole)):
+        for batch in (piece for whole in batches for piece in pieces_of(whole, size=BLOCK_BYTES)):
             ids, offsets = token_ids(batch["text"], vocabulary)
-            rows = []
-            for doc_id, a, b in zip(batch["doc_id"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
-                own = np.append(ids[a:b], np.uint32(END)).astype(np.int32)
-                for start in range(0, len(own), size):
-                    part = own[start : start + size]
-                    rows.append((doc_id, start, len(part), len(own), part))
-            if rows:
-                types = [pa.int64()] * 4 + [pa.list_(pa.int32())]
-                names = ["doc_id", "start", "length", "doc_tokens", "ids"]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+            ids = np.insert(ids.astype(np.int32), offsets[1:], END)
+            tokens = np.diff(offsets) + 1
+            pieces = -(-tokens // size)
+            start = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * size
+            tokens = np.repeat(tokens, pieces)
+            length = np.minimum(size, tokens - start)
+            doc_ids = batch["doc_id"].take(pa.array(np.repeat(np.arange(len(batch)), pieces)))
+            own = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(ids))
+            yield pa.record_batch([doc_ids, *map(pa.array, (start, length, tokens)), own], names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
     kind = "doc_id long, start long, length long, doc_tokens long, ids array<int>"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, kind)
