@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from .prefix_tree import PrefixTree
-from .storage import stored
+from .storage import discard, stored
 from .words import mix, pieces_of, word_hashes
 
 WORDS = 5
@@ -302,7 +302,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs that reach the threshold.  All partners of a node are put into one tree, or a few."""
+    """The pairs that reach the threshold, stored.  All partners of a node are put into one tree, or a few."""
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     sets = stored(_sets_of(docs, nodes.join(ends, "node", "left_semi").select("doc_id"), words), "ngram-sets")
     trees = pairs.groupBy("a").agg(F.ceil(F.count("*") / CHUNK).alias("trees"))
@@ -321,7 +321,9 @@ def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, words: int, p
             if linked:
                 yield _table(["a", "b"], [a] * len(linked), linked)
 
-    return rows.mapInArrow(verify, "a long, b long")
+    found = stored(rows.mapInArrow(verify, "a long, b long"), "ngram-links")
+    discard(sets)
+    return found
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -346,8 +348,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     # Alike sets share many lists, so most of them meet in the first or last list of each.
     ends = lists.groupBy("node").agg(F.array_distinct(F.array(F.min("list_id"), F.max("list_id"))).alias("ids"))
-    links = None
-    components = nodes.select("node", F.col("node").alias("component"))
+    links, components = [], nodes.select("node", F.col("node").alias("component"))
     for step in ("one", "some", "all"):
         some = ends.select(F.explode("ids").alias("list_id"), "node") if step == "one" else lists
         member = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -357,13 +358,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
             open_ = spread.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
             some = some.join(open_.select("list_id"), "list_id", "left_semi")
         pairs = stored(_candidates(some, member, percent, step), "ngram-pairs")
-        held_back = pairs.where("list_id is not null").select("list_id")
         if step == "some":
-            lists = stored(lists.join(held_back, "list_id", "left_semi"), "ngram-lists")
-        pairs = pairs.where("a is not null").select("a", "b")
-        found = stored(_verified(docs, pairs, nodes, words, percent), "ngram-links")
-        links = found if links is None else links.union(found)
-        components = stored(connected_components(links), "ngram-components")
+            held_back = pairs.where("list_id is not null").select("list_id")
+            lists, compared = stored(lists.join(held_back, "list_id", "left_semi"), "ngram-lists"), lists
+            discard(compared)
+        links.append(_verified(docs, pairs.where("a is not null").select("a", "b"), nodes, words, percent))
+        discard(member, pairs)
+        components = stored(connected_components(functools.reduce(DataFrame.union, links)), "ngram-components")
+    discard(lists, *links)
 
     of_node = nodes.select("node", "doc_id").join(components, "node")
     least_id = of_node.groupBy("component").agg(F.min("doc_id").alias("least_id"))
