@@ -33,22 +33,22 @@ def source_targets(sizes: DataFrame, weights: list[float], most: float) -> DataF
     )
 
 
-def mixed(rows: DataFrame, weights: list[float], most: float = 3.0) -> DataFrame:
-    """Decide how often each row enters the mix: adds source_size, target and ``copies``.
+def _identified(rows: DataFrame) -> DataFrame:
+    """Add a text that names the source and a hash that orders the rows."""
+    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return rows.withColumn("_key", key).withColumn("_hash", F.shiftrightunsigned(F.xxhash64("doc_id", place), 64 - BITS * LEVELS))
+
+
+def mix_thresholds(rows: DataFrame, weights: list[float], most: float = 3.0) -> DataFrame:
+    """For each source, how often the mix takes all its rows, and the hash below which it takes them once more.
 
     ``rows`` needs doc_id, source and size, and is read once per level: store
-    it first.  A source is taken whole as often as its target allows.  For the
-    rest, rows whose hash lies below a threshold come once more.  The threshold
-    is found from sums by source and hash bucket, and only the bucket that the
-    budget ends in is refined at the next level, so nothing is sorted.  Equal
-    seeds give nested choices: a larger budget keeps what a smaller one took.
-    A source misses its target by about half a document at most, counting rows
-    with one doc_id as one document.  Rows without doc_id count each for itself,
-    by their place in the stored table.  Null sources form a source of their own.
+    it first.  The threshold is found from sums by source and hash bucket, and
+    only the bucket that the budget ends in is refined at the next level, so
+    nothing is sorted.
     """
-    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    rows = rows.withColumn("_key", key).withColumn("_hash", F.shiftrightunsigned(F.xxhash64("doc_id", place), 64 - BITS * LEVELS))
+    rows = _identified(rows)
     sizes = rows.groupBy("_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most).withColumn(
         "_whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -74,12 +74,27 @@ def mixed(rows: DataFrame, weights: list[float], most: float = 3.0) -> DataFrame
         )
         edge = stored(edge, "mix-edge")
     below = edge.select("_key", (F.col("_prefix") + (F.col("_rest") * 2 >= F.col("_sum")).cast("long")).alias("_below"))
-    return (
-        rows.join(targets, "_key")
-        .join(below, "_key", "left")
-        .withColumn("copies", (F.col("_whole") + F.coalesce(F.col("_hash") < F.col("_below"), F.lit(False)).cast("long")))
-        .drop("_key", "_hash", "_whole", "_below")
-    )
+    return stored(targets.join(below, "_key", "left"), "mix-thresholds")
+
+
+def with_copies(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add source_size, target and ``copies`` to rows (doc_id, source and any others), without moving them."""
+    extra = (F.col("_hash") < F.col("_below")).cast("long")
+    copies = F.col("_whole") + F.coalesce(extra, F.lit(0))
+    return _identified(rows).join(thresholds, "_key").withColumn("copies", copies).drop("_key", "_hash", "_whole", "_below")
+
+
+def mixed(rows: DataFrame, weights: list[float], most: float = 3.0) -> DataFrame:
+    """Decide how often each row (doc_id, source, size) enters the mix: adds source_size, target and ``copies``.
+
+    A source is taken whole as often as its target allows; for the rest, rows
+    whose hash lies below a threshold come once more.  A larger budget keeps what
+    a smaller one took.  A source misses its target by about half a document at
+    most, counting rows with one doc_id as one document.  Rows without doc_id
+    count each for itself, by their place in the stored table.  Null sources form
+    a source of their own.
+    """
+    return with_copies(rows, mix_thresholds(rows, weights, most))
 
 
 def document_words(docs: DataFrame) -> DataFrame:
