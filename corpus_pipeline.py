@@ -85,11 +85,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its target share of the words; documents of small sources may come up to three times."""
-    rows = _keyed(docs)
-    words = stored(mixing.document_words(rows.select(F.col("_row").alias("doc_id"), "source", "text")), "document-words")
-    copies = mixing.mixed(words, SOURCE_WEIGHTS).where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
-    each = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
-    return rows.join(stored(copies, "copies"), "_row").select(*docs.columns, each.alias("_copy")).drop("_copy")
+    rows = _keyed(docs).select(F.col("_row").alias("doc_id"), "source", F.struct(*docs.columns).alias("_document"))
+    words = stored(mixing.document_words(rows.select("doc_id", "source", "_document.text")), "document-words")
+    copies = mixing.with_copies(rows, mixing.mix_thresholds(words, SOURCE_WEIGHTS)).where("copies > 0")
+    return copies.select("_document.*", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy")).drop("_copy")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
