@@ -31,7 +31,7 @@ from salesmart.operators import (
 from salesmart.plans import jobs
 from salesmart.schemas import CRITICAL_COLUMNS, SALES_TRANSACTIONS, STAR_TABLES
 from salesmart.session import scratch_dir
-from salesmart.streaming import gold
+from salesmart.streaming import alerts, gold
 from salesmart.streaming import jobs as stream_jobs
 from salesmart.streaming import sinks as stream_sinks
 from salesmart.streaming import sources as stream_sources
@@ -553,6 +553,14 @@ def stream_landing_monitor(spark: SparkSession, root: str) -> DataFrame:
     return stream_sinks.read_upsert_log(spark, f"{base}/log", ["window_start"])
 
 
+def pending_return_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Streams return requests and lists those that wait for a decision for more than two weeks."""
+    base = scratch_dir(spark, "pending_return_alerts")
+    returns = stream_sources.landed_returns(spark, stream_sources.table_glob(root, "sale_returns"))
+    _await(alerts.start_pending_return_alerts(returns, f"{base}/state", f"{base}/checkpoint"))
+    return alerts.open_alerts(spark, f"{base}/state")
+
+
 def stream_returns_match(spark: SparkSession, root: str) -> DataFrame:
     """Streams returns matched to their sale's first arrival within 90 days."""
     base = scratch_dir(spark, "stream_returns_match")
