@@ -17,6 +17,7 @@ from salesmart.operators import (
     baskets,
     calendar,
     cleaning,
+    customer_sketches,
     customers,
     enrich,
     flat_feed,
@@ -24,14 +25,17 @@ from salesmart.operators import (
     identity,
     marts,
     ml,
+    promotions,
     quality,
     reports,
     revenue,
+    signups,
+    versions,
 )
 from salesmart.plans import jobs
 from salesmart.schemas import CRITICAL_COLUMNS, SALES_TRANSACTIONS, STAR_TABLES
 from salesmart.session import scratch_dir
-from salesmart.streaming import alerts, gold
+from salesmart.streaming import alerts, gold, sessions
 from salesmart.streaming import jobs as stream_jobs
 from salesmart.streaming import sinks as stream_sinks
 from salesmart.streaming import sources as stream_sources
@@ -561,6 +565,15 @@ def pending_return_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts.open_alerts(spark, f"{base}/state")
 
 
+def landing_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Lands the sales in three parts out of order and keeps each store's unbroken runs of deliveries."""
+    base = scratch_dir(spark, "landing_sessions")
+    read_table(spark, root, "sales_transactions").repartition(3, "sale_id").write.parquet(f"{base}/landing")
+    landed = stream_sources.landed_sales(spark, f"{base}/landing", max_files_per_trigger=1)
+    _await(sessions.start_landing_sessions(landed, f"{base}/state", f"{base}/checkpoint"))
+    return sessions.landing_sessions(spark, f"{base}/state")
+
+
 def stream_returns_match(spark: SparkSession, root: str) -> DataFrame:
     """Streams returns matched to their sale's first arrival within 90 days."""
     base = scratch_dir(spark, "stream_returns_match")
@@ -701,3 +714,37 @@ def customer_golden_records(spark: SparkSession, root: str) -> DataFrame:
 def store_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Share of each store's buyers who buy there again within 90 days."""
     return customers.store_cohort_retention(clean_sales(spark, root))
+
+
+def customer_fuzzy_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Known customers behind loyalty sign-ups, despite typing errors."""
+    return signups.customer_fuzzy_matches(read_table(spark, root, "loyalty_signups"), read_table(spark, root, "customers"))
+
+
+def distinct_customers_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Stores a summary of each day's customers and answers every span of months from those."""
+    path = scratch_dir(spark, "daily_customers")
+    customer_sketches.store_daily_summaries(clean_sales(spark, root), path)
+    return customer_sketches.distinct_customers_by_months(customer_sketches.daily_summaries(spark, path))
+
+
+# Promotions and versions -------------------------------------------------------------------
+
+
+def promotion_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which several promotions run for a category, and what was sold then."""
+    return promotions.promotion_overlaps(clean_sales(spark, root), clean_products(spark, root), read_table(spark, root, "promotions"))
+
+
+def silver_version_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Stores silver sales as known at the start of December 2024 and as known now, and compares the two."""
+    base = scratch_dir(spark, "silver_versions")
+    raw = _raw(spark, root, "sales_transactions", "customers", "products", "stores", "regions", "promotions")
+    known = F.lit("2024-12-01T00:00:00Z").cast("timestamp")
+    old = raw | {
+        "sales_transactions": raw["sales_transactions"].where(F.col("ingest_ts") < known),
+        "customers": raw["customers"].where(F.col("updated_at") < known),
+    }
+    versions.store_version(enrich.enrich_raw(old), f"{base}/old")
+    versions.store_version(enrich.enrich_raw(raw), f"{base}/new")
+    return versions.version_diff(spark, f"{base}/old", f"{base}/new")
