@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from .numbering import numbered
 from .storage import stored
@@ -151,36 +151,43 @@ def token_ids(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarray]
 def token_pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
     """Token ids of each document and its end id, cut into pieces of ``size`` and a rest.
 
-    Returns doc_id, start, length, doc_tokens and the ids.  A null text is empty
-    and gives the end id alone.  ``vocabulary`` is the path of a byte-level
+    Returns doc_id, start, length, doc_tokens and the ids as little-endian 32-bit
+    integers in one binary value, which Spark moves without looking at each.  A
+    null text is empty and gives the end id alone.  ``vocabulary`` is the path of a byte-level
     tokenizer file in JSON that every worker can open.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in pieces_of(whole)):
             ids, offsets = token_ids(batch["text"], vocabulary)
-            ids = np.insert(ids.astype(np.int32), offsets[1:], END)
+            ids = np.insert(ids.astype("<i4"), offsets[1:], END)
             tokens = np.diff(offsets) + 1
             pieces = -(-tokens // size)
             start = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * size
             tokens = np.repeat(tokens, pieces)
             length = np.minimum(size, tokens - start)
             doc_ids = batch["doc_id"].take(pa.array(np.repeat(np.arange(len(batch)), pieces)))
-            own = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(ids))
+            ends = np.append(0, 4 * np.cumsum(length)).astype(np.int32)
+            own = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
             yield pa.record_batch([doc_ids, *map(pa.array, (start, length, tokens)), own], names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    kind = "doc_id long, start long, length long, doc_tokens long, ids array<int>"
+    kind = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, kind)
 
 
-def _checksums(ids: pa.ListArray) -> list[int]:
-    """CRC-32 of each list as little-endian 32-bit integers."""
-    ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4", copy=False)
-    return [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+def _ids_and_checksums(column: pa.BinaryArray) -> tuple[pa.ListArray, pa.Array]:
+    """The ids of each binary value as a list, and the CRC-32 of its bytes."""
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    sums = [zlib.crc32(data[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+    values = np.frombuffer(data.tobytes(), "<i4").astype(np.int32, copy=False)
+    return pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), pa.array(values)), pa.array(sums, pa.int64())
 
 
 def packed(pieces: DataFrame, size: int) -> DataFrame:
-    """Add ``sequence_id``, ``offset`` and ``ids_crc32`` to pieces (doc_id, start, length up to ``size``, ids).
+    """Add ``sequence_id``, ``offset`` and ``ids_crc32`` to :func:`token_pieces`, whose ids become lists.
 
     The driver sees one count per length and plans patterns from those; pieces
     then take the patterns' places by their rank among pieces of equal length.
@@ -189,21 +196,21 @@ def packed(pieces: DataFrame, size: int) -> DataFrame:
     """
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     if not counts:
-        return pieces.selectExpr("*", "0L as sequence_id", "0L as offset", "0L as ids_crc32")
-    added = ["sequence_id", "offset", "ids_crc32"]
-    names = [*pieces.columns, *added]
+        none = pieces.withColumn("ids", F.array().cast("array<int>"))
+        return none.selectExpr("*", "0L as sequence_id", "0L as offset", "0L as ids_crc32")
+    plain = [field for field in pieces.schema if field.name != "ids"]
+    kind = StructType([*plain, StructField("ids", ArrayType(IntegerType())), *(StructField(name, LongType()) for name in ("sequence_id", "offset", "ids_crc32"))])
     keys, bases, offsets = _places(shortest_pack_first(counts, size))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key = batch["length"].to_numpy() << 40 | batch["_rank"].to_numpy()
             at = np.searchsorted(keys, key, "right") - 1
-            columns = [batch[c] for c in batch.schema.names if c != "_rank"]
-            columns += [pa.array(bases[at] + key - keys[at]), pa.array(offsets[at]), pa.array(_checksums(batch["ids"]), pa.int64())]
-            yield pa.record_batch(columns, names=names)
+            ids, sums = _ids_and_checksums(batch["ids"])
+            columns = [*(batch[field.name] for field in plain), ids, pa.array(bases[at] + key - keys[at]), pa.array(offsets[at]), sums]
+            yield pa.record_batch(columns, names=kind.names)
 
     ranked = numbered(pieces, "length", ["doc_id", "start"], "_rank", BLOCK_PIECES).select(*pieces.columns, "_rank")
-    kind = StructType([*pieces.schema, *(StructField(name, LongType()) for name in added)])
     return ranked.mapInArrow(place, kind)
 
 
