@@ -23,6 +23,7 @@ from salesmart.operators import (
     flat_feed,
     history,
     identity,
+    level_shifts,
     marts,
     ml,
     promotions,
@@ -639,6 +640,11 @@ def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return ml.churn_risk_scores(clean_sales(spark, root), read_table(spark, root, "customers"))
 
 
+def store_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose level of sales changed for good."""
+    return level_shifts.store_level_shifts(clean_sales(spark, root))
+
+
 def monthly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units forecast per category for the quarter after the cutoff."""
     return ml.monthly_demand_forecast(clean_sales(spark, root), clean_products(spark, root))
