@@ -6,6 +6,7 @@ import hashlib
 import hmac
 import re
 from collections.abc import Callable, Iterator
+from ipaddress import IPv6Address
 from unicodedata import normalize
 
 import pyarrow as pa
@@ -26,8 +27,10 @@ _SOUND = {
     for letter, letters in _CLASS.items()
 }
 
-#: Forms of address before a name.
-ADDRESS = "Mr Mrs Ms Miss Herr Frau Monsieur Madame Mme Señor Señora Sr Sra г-н г-жа Κύριος Κυρία".split()
+#: Forms of address and titles before a name.
+ADDRESS = "Mr Mrs Ms Miss Dr Doctor Prof Professor Sir Herr Frau Monsieur Madame Mme Docteur Señor Señora Sr Sra г-н г-жа Κύριος Κυρία".split()
+#: Phrases with which people give their name, without the first letter, which may be a capital.
+INTRODUCTIONS = ["y name is", "ein Name ist", "ch heiße", "e m'appelle", "e m’appelle", "on nom est", "e llamo", "i nombre es", "еня зовут", "ε λένε"]
 #: Given names, each line of one script and gender.
 GIVEN = [
     "Adam Ben Carl David Emil Felix Hugo Ivan Jonas Karl Leo Max Nico Oscar Paul Simon".split(),
@@ -55,12 +58,38 @@ FORMATS = re.compile(
     r")(?!\d)"
 )
 SECRET = re.compile(r"[=:]\s{0,3}[\"']?([A-Za-z0-9_+/\-]{8,}=*)")
+#: Access keys and tokens that their first characters give away, and what follows "Bearer".
+SECRET_MARKS = "AKIA ASIA gho_ ghp_ ghs_ ghu_ ghr_ github_pat_ sk- sk_ rk- rk_ xox AIza eyJ earer".split()
+MARKED_SECRET = re.compile(
+    r"(?<![\w-])(?:(?:AKIA|ASIA)(?=[A-Z0-9]{16}\b)|gh[opsur]_(?=\w{30})|github_pat_(?=\w{30})|[rs]k[-_](?:live_|test_|proj-)?(?=[\w-]{20})"
+    r"|xox[abprs]-(?=[\w-]{10})|AIza(?=[\w-]{35})|eyJ(?=[\w-]{8,}\.[\w-]{8,}\.)|[Bb]earer\s{1,3}(?=[\w.~+/-]{8}))([\w.~+/-]+(?<![.-])=*)"
+)
 SECRET_NAME = re.compile(r"(?:token|secret|password|passwd|key|credential)s?[\"']?\s{0,3}$", re.IGNORECASE)
 PASSWORD = re.compile(r"(?:password|passwd|passphrase|pwd)[\"']?\s{0,3}[=:]\s{0,3}(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"',;]+))", re.IGNORECASE)
+#: A password in a sentence, told from "password is required" by a digit.
+SPOKEN_PASSWORD = re.compile(r"(?:password|passwd|passphrase|pwd)\s{1,3}(?:is|was)\s{1,3}[\"']?((?=[^\s\"',;]{0,64}\d)[^\s\"',;]{4,}(?<![.!?]))", re.IGNORECASE)
+IBAN = re.compile(r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
+ADDRESS_V6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])")
+_STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Square|Terrace"
+#: What stays in a street address: the kind of street and small words.
+STREET_KIND = re.compile(
+    rf"(\b(?:{_STREETS}|rue|avenue|boulevard|chemin|quai|Calle|Avenida|Paseo|de|del|des|du|la|las|le|les|los)\b|(?:straße|strasse|gasse|allee)\b)"
+)
+_CAPITAL = r"(?=[^\W\d_a-z])[\w'’-]{2,30}"
+STREET = re.compile(
+    rf"\d(?<![\w.,].)\d{{0,4}}[A-Za-z]? (?:{_CAPITAL} ){{1,3}}(?:{_STREETS})\b"
+    rf"|\d(?<![\w.,].)\d{{0,3}},? (?:rue|avenue|boulevard|chemin|quai) (?:(?:de|des|du|la|le|les) ){{0,2}}{_CAPITAL}"
+    rf"|(?:Calle|Avenida|Paseo) (?:(?:de|del|la|las|los) ){{0,2}}{_CAPITAL},? \d{{1,4}}\b"
+)
+STREET_END = re.compile(r"(?:straße|strasse|gasse|allee) \d{1,4}[a-z]?\b")  # of one word with the street's name
+STREET_NAME = re.compile(r"[\w-]{2,30}$")
 LETTERS = re.compile(r"[^\W\d_]+")
 _WORD = r"[^\W\d_]+(?:(?:-|['’](?!s\b))[^\W\d_]+)*"
 _PARTICLE = r"(?:von|van|der|den|de|del|della|di|da|dos|du|la|le|zu|zur|ter|ten|bin|ibn|al|y)"
-NAME = re.compile(r"\b(?:" + "|".join(map(re.escape, ADDRESS)) + rf")\.? ((?:{_PARTICLE} )*{_WORD})((?:(?: [^\W\d_]\.)? (?:{_PARTICLE} )*{_WORD}){{0,3}})")
+TITLE = re.compile(r"\b(?=[A-ZΚг])(?:" + "|".join(map(re.escape, ADDRESS)) + r")\.?(?= )")
+INTRODUCTION = re.compile(r"\b\w(?:" + "|".join(INTRODUCTIONS) + r")(?= )")
+CAPITALISED = re.compile(r"\b[A-ZΆΈ-ΏΑ-ΩА-Я]\w+(?= [^\W\d_a-z])")  # and another such word behind it
+FIRST = re.compile(rf"(?:{_PARTICLE} )*({_WORD})")
 NEXT = re.compile(rf"(?: [^\W\d_]\.)? (?:{_PARTICLE} )*({_WORD})")
 #: Words that begin a sentence more often than they continue a name.
 NO_NAMES = set(
@@ -69,6 +98,11 @@ NO_NAMES = set(
 )
 
 
+#: Names that are ordinary words too; at the start of a sentence they count as such.
+WORDS_TOO = set("Art Bill Black Brown Chase Cook Dawn Drew Faith Frank Grace Grant Green Hope Joy Long Mark May Pat Price Rich Rob Rose Stone Sue White Will Young".split())
+SENTENCE_START = re.compile(r"(?:^|[.!?:;\n\"“«¿¡(])\s{0,3}$")
+
+
 def permuted(symbols: list[int], sizes: list[int], draw: Callable[[bytes], bytes]) -> list[int]:
     """A keyed permutation of all sequences with these alphabet sizes: eight Feistel rounds over alternate places.
 
@@ -133,6 +167,37 @@ def _name(value: str, draw: Callable) -> str:
             return value
 
 
+def _remainder(account: str) -> int:
+    """The number modulo 97 that an international account number's check digits are made from."""
+    compact = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97
+
+
+def _iban(value: str, draw: Callable) -> str:
+    """The country stays, and the new number has right check digits."""
+    new = value[:4] + _text(value[4:], draw)
+    return f"{new[:2]}{98 - _remainder(new[:2] + '00' + new[4:]):02d}{new[4:]}"
+
+
+def _hexadecimal(value: str, draw: Callable) -> str:
+    digits = "0123456789ABCDEF" if any(c.isupper() for c in value) else "0123456789abcdef"
+    return _text(value if value.isupper() else value.lower(), draw, dict.fromkeys(digits, digits))
+
+
+def _street(value: str, draw: Callable) -> str:
+    """Numbers and names change; the kind of street and small words stay."""
+    parts = STREET_KIND.split(value)
+    parts[::2] = _text("\0".join(parts[::2]), draw, _SOUND).split("\0")
+    return "".join(parts)
+
+
+def _is_address_v6(value: str) -> bool:
+    try:
+        return bool(IPv6Address(value))
+    except ValueError:
+        return False
+
+
 def _address(value: str, draw: Callable) -> str:
     return ".".join(map(str, permuted([int(x) for x in value.split(".")], [256] * 4, draw)))
 
@@ -150,7 +215,7 @@ class Surrogates:
         if (kind, value) not in self.known:
             if len(self.known) > 50_000:
                 self.known.clear()
-            make = {"card": _card, "ip": _address, "secret": _secret, "name": _name}.get(kind, _text)
+            make = {"card": _card, "ip": _address, "secret": _secret, "name": _name, "iban": _iban, "ip6": _hexadecimal, "street": _street}.get(kind, _text)
             self.known[kind, value] = make(value, self.draw(kind))
         return self.known[kind, value]
 
@@ -165,14 +230,27 @@ class Surrogates:
             if SECRET_NAME.search(text, max(0, m.start() - 24), m.start()):
                 if len(m[1]) >= 16 or re.search(r"\d", m[1]) and re.search(r"[A-Za-z]", m[1]):
                     out.append((*m.span(1), "secret", self.surrogate("secret", m[1])))
-        for m in PASSWORD.finditer(text):
-            out.append((*m.span(m.lastindex), "secret", self.surrogate("secret", m[m.lastindex])))
+        marked = any(mark in text for mark in SECRET_MARKS)
+        for pattern in (PASSWORD, SPOKEN_PASSWORD, *[MARKED_SECRET] * marked):
+            for m in pattern.finditer(text):
+                out.append((*m.span(m.lastindex), "secret", self.surrogate("secret", m[m.lastindex])))
+        for m in IBAN.finditer(text):
+            if _remainder(m[0]) == 1:
+                out.append((*m.span(), "iban", self.surrogate("iban", m[0])))
+        if "::" in text or text.count(":") > 6:
+            for m in ADDRESS_V6.finditer(text):
+                if len(m[0]) > 6 and _is_address_v6(m[0]):
+                    out.append((*m.span(), "ip", self.surrogate("ip6", m[0])))
+        streets = [m.span() for m in STREET.finditer(text)]
+        for m in STREET_END.finditer(text):
+            if name := STREET_NAME.search(text, max(0, m.start() - 30), m.start()):
+                streets.append((name.start(), m.end()))
+        out += [(a, b, "street", self.surrogate("street", text[a:b])) for a, b in streets]
         for m in NUMBER.finditer(text):
             if m.start() and (text[m.start() - 1].isalnum() or text[m.start() - 1] in "_@."):
                 continue
             out += self._numbers(m[0], m.start())
-        if any(word in text for word in ADDRESS):
-            out += self._names(text)
+        out += self._names(text)
         out.sort(key=lambda entity: (entity[0], -entity[1]))
         kept: list[tuple[int, int, str, str]] = []
         for entity in out:
@@ -181,22 +259,30 @@ class Surrogates:
         return kept
 
     def _names(self, text: str) -> Iterator[tuple[int, int, str, str]]:
-        """Names after a form of address, and every other mention of their words in the text."""
-        words = set()
-        for m in NAME.finditer(text):
-            if not LETTERS.findall(m[1])[-1][0].isupper():
+        """Names after a title or an introduction, known given names with a family name, and later mentions of their words."""
+        words, upto = set(), 0
+        starts = {m.start(): True for m in CAPITALISED.finditer(text) if m[0] in _GROUP}
+        starts |= {m.end() + 1: False for m in TITLE.finditer(text)}
+        if any(phrase in text for phrase in INTRODUCTIONS):
+            starts |= {m.end() + 1: False for m in INTRODUCTION.finditer(text)}
+        for start, given in sorted(starts.items()):
+            first = FIRST.match(text, start)
+            if start < upto or not first or not first[1][0].isupper():
                 continue
-            end = m.end(1)
-            while (more := NEXT.match(text, end, m.end())) and more[1][0].isupper() and more[1] not in NO_NAMES:
+            end = first.end()
+            while (more := NEXT.match(text, end)) and more[1][0].isupper() and more[1] not in NO_NAMES and more[1] not in ADDRESS:
                 end = more.end()
-            name = text[m.start(1) : end]
+            if given and end == first.end():
+                continue
+            name, upto = text[start:end], end
             words.update(word for word in LETTERS.findall(name) if word[0].isupper() and len(word) > 1)
-            yield m.start(1), end, "name", LETTERS.sub(lambda w: self.surrogate("name", w[0]) if w[0][0].isupper() else w[0], name)
+            yield start, end, "name", LETTERS.sub(lambda w: self.surrogate("name", w[0]) if w[0][0].isupper() else w[0], name)
         for word in words:
             at = text.find(word)
             while at >= 0:
                 end = at + len(word)
-                if not (text[at - 1 : at].isalnum() or text[end : end + 1].isalnum()):
+                alone = not (text[at - 1 : at].isalnum() or text[end : end + 1].isalnum())
+                if alone and not (word in WORDS_TOO and SENTENCE_START.search(text, max(0, at - 4), at)):
                     yield at, end, "name", self.surrogate("name", word)
                 at = text.find(word, end)
 
@@ -246,9 +332,11 @@ class Surrogates:
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """doc_id, text with surrogates, and the entities replaced (start, length, kind) in the original text.
 
-    Covers e-mail and IP addresses, telephone, card and identity numbers, secrets
-    after a telling name, and names after a form of address with all other
-    mentions of them in the same text.  Surrogates depend on
+    Covers e-mail, IP and street addresses, telephone, card, account and identity
+    numbers, secrets that their form or the words before them give away, and names
+    after a title or an introduction, or with a known given name, with all other
+    mentions of them in the same text.  A name that is also an ordinary word stays
+    at the start of a sentence, where nothing tells them apart.  Surrogates depend on
     the key and the value alone, so an entity keeps one surrogate across
     documents, and a person named in full shares the family name with later
     mentions of it alone.  Surrogates are permutations, so that different entities
