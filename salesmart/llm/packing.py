@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from .numbering import numbered
 from .storage import stored
@@ -190,21 +189,17 @@ def packed(pieces: DataFrame, size: int) -> DataFrame:
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     if not counts:
         return pieces.selectExpr("*", "0L as sequence_id", "0L as offset", "0L as ids_crc32")
-    added = ["sequence_id", "offset", "ids_crc32"]
-    names = [*pieces.columns, *added]
     keys, bases, offsets = _places(shortest_pack_first(counts, size))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key = batch["length"].to_numpy() << 40 | batch["_rank"].to_numpy()
-            at = np.searchsorted(keys, key, "right") - 1
-            columns = [batch[c] for c in batch.schema.names if c != "_rank"]
-            columns += [pa.array(bases[at] + key - keys[at]), pa.array(offsets[at]), pa.array(_checksums(batch["ids"]), pa.int64())]
-            yield pa.record_batch(columns, names=names)
-
-    ranked = numbered(pieces, "length", ["doc_id", "start"], "_rank", BLOCK_PIECES).select(*pieces.columns, "_rank")
-    kind = StructType([*pieces.schema, *(StructField(name, LongType()) for name in added)])
-    return ranked.mapInArrow(place, kind)
+    @F.arrow_udf("sequence_id long, offset long, ids_crc32 long")
+    def place(length: pa.Array, rank: pa.Array, ids: pa.Array) -> pa.Array:
+        key = length.to_numpy() << 40 | rank.to_numpy()
+        at = np.searchsorted(keys, key, "right") - 1
+        columns = [bases[at] + key - keys[at], offsets[at], np.array(_checksums(ids), np.int64)]
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], ["sequence_id", "offset", "ids_crc32"])
+
+    ranked = numbered(pieces, "length", ["doc_id", "start"], "_rank", BLOCK_PIECES)
+    return ranked.withColumn("_at", place("length", "_rank", "ids")).select(*pieces.columns, "_at.*")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024) -> DataFrame:
