@@ -76,21 +76,15 @@ def heavy_hitters(df: DataFrame, item: str, weight: str, k: int, capacity: int =
     """The k items with the largest estimated total weight, from mergeable Misra-Gries summaries.
 
     Each partition keeps at most ``capacity`` counters (pandas inside the
-    task); the summaries are merged by summing counters per item and
-    reducing once more, which keeps the error bound of N / (capacity + 1).
+    task); the summaries are merged by summing counters per item, which keeps
+    the error bound of N / (capacity + 1).
     """
     rows = df.where(F.col(item).isNotNull() & F.col(weight).isNotNull()).select(
         F.col(item).cast("bigint").alias("item"), F.col(weight).cast("bigint").alias("weight")
     )
     summaries = rows.mapInPandas(_partition_summary(capacity), _SUMMARY)
     merged = summaries.groupBy("item").agg(F.sum("weight").alias("weight"))
-    # The global reduction subtracts the (capacity+1)-th largest merged counter.
-    cut = F.coalesce(
-        merged.orderBy(F.desc("weight")).offset(capacity).limit(1).select("weight").scalar(),
-        F.lit(0),
-    )
-    reduced = merged.select("item", (F.col("weight") - cut).alias("weight")).where(F.col("weight") > 0)
-    return reduced.orderBy(F.desc("weight"), F.asc("item")).limit(k)
+    return merged.orderBy(F.desc("weight"), F.asc("item")).limit(k)
 
 
 def approx_top_products(clean_sales: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:

@@ -180,38 +180,30 @@ FOREIGN_KEYS = (
 def orphan_key_report(tables: Mapping[str, DataFrame], relations=FOREIGN_KEYS) -> DataFrame:
     """Per foreign key: child rows with a value, rows whose value has no parent, and distinct orphans.
 
-    The child column is first reduced to (value, rows), so a heavily repeated
-    key travels as one row; the anti-join then compares distinct values only.
+    All foreign keys of a child table are taken in one pass over it.  Child and
+    parent values then meet in one aggregation, which is combined before its
+    shuffle, so a heavily repeated key travels as one row per task.
     """
-    frames = []
-    for child, column, parent in relations:
-        values = (
-            tables[child]
-            .where(F.col(column).isNotNull())
-            .groupBy(column)
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        parents = tables[parent].select(F.col(column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-        orphans = values.join(parents, values[column] == parents["_pk"], "left_anti")
-        child_rows = values.agg(F.sum("n").alias("child_rows"))
-        orphan_stats = orphans.agg(
-            F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys")
-        )
-        frames.append(
-            child_rows.select(
-                F.lit(child).alias("child_table"),
-                F.lit(column).alias("child_column"),
-                F.lit(parent).alias("parent_table"),
-                F.coalesce(F.col("child_rows"), F.lit(0)).cast("bigint").alias("child_rows"),
-                F.coalesce(orphan_stats.select("orphan_rows").scalar(), F.lit(0))
-                .cast("bigint")
-                .alias("orphan_rows"),
-                F.coalesce(orphan_stats.select("orphan_keys").scalar(), F.lit(0))
-                .cast("bigint")
-                .alias("orphan_keys"),
-            )
-        )
-    return _union(frames)
+    keys = []
+    for child in dict.fromkeys(child for child, _, _ in relations):
+        own = [F.struct(F.lit(i).alias("relation"), F.col(c).cast("long").alias("value")) for i, (t, c, _) in enumerate(relations) if t == child]
+        keys.append(tables[child].select(F.inline(F.array(*own))).select("*", F.lit(1).alias("n"), F.lit(False).alias("is_parent")))
+    for parent, column in dict.fromkeys((parent, column) for _, column, parent in relations):
+        held = [F.lit(i) for i, (_, c, t) in enumerate(relations) if (t, c) == (parent, column)]
+        value = F.col(column).cast("long").alias("value")
+        keys.append(tables[parent].select(F.explode(F.array(*held)).alias("relation"), value, F.lit(0).alias("n"), F.lit(True).alias("is_parent")))
+    values = (
+        _union(keys).where(F.col("value").isNotNull()).groupBy("relation", "value").agg(F.sum("n").alias("n"), F.max("is_parent").alias("has_parent"))
+    )
+    orphan = ~F.col("has_parent")
+    stats = values.groupBy("relation").agg(
+        F.sum("n").alias("child_rows"), F.sum(F.when(orphan, F.col("n"))).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys")
+    )
+    names = ("relation", "child_table", "child_column", "parent_table")
+    rows = [F.struct(*(F.lit(v).alias(name) for name, v in zip(names, (i, *relation)))) for i, relation in enumerate(relations)]
+    every = stats.sparkSession.range(1).select(F.inline(F.array(*rows)))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("child_rows", "orphan_rows", "orphan_keys")]
+    return every.join(stats, "relation", "left").select(*names[1:], *counts)
 
 
 def assert_invariants(df: DataFrame, predicates: Sequence[Column], label: str) -> DataFrame:

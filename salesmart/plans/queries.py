@@ -41,6 +41,7 @@ from salesmart.streaming import jobs as stream_jobs
 from salesmart.streaming import sinks as stream_sinks
 from salesmart.streaming import sources as stream_sources
 from salesmart.streaming import upsert
+from salesmart.sources.sinks import write_parquet
 from salesmart.sources.tables import read_table, read_tables
 
 
@@ -247,9 +248,14 @@ def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of every table in the bronze, silver and gold layers."""
+    """Row counts of every table in the bronze, silver and gold layers.
+
+    Silver sales are stored first, so that they are enriched once for all counts.
+    """
     raw = read_tables(spark, root, (*STAR_TABLES, "raw_sales_feed"))
-    silver = enrich.enrich_raw(raw)
+    path = scratch_dir(spark, "table_row_counts") + "/sales"
+    write_parquet(enrich.enrich_raw(raw), path)
+    silver = spark.read.parquet(path)
     silver_tables = {
         "sales": silver,
         "customers": cleaning.clean_customers(raw["customers"]),
@@ -259,17 +265,10 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
         "returns": cleaning.clean_returns(raw["sale_returns"]),
         "date_dim": raw["date_dim"],
     }
-    gold_tables = {
-        "monthly_summary": marts.monthly_summary(silver),
-        "product_summary": marts.product_summary(silver),
-        "segment_summary": marts.segment_summary(silver),
-        "store_summary": marts.store_summary(silver),
-        "payment_summary": marts.payment_summary(silver),
-    }
     return (
         quality.row_counts("bronze", raw)
         .unionByName(quality.row_counts("silver", silver_tables))
-        .unionByName(quality.row_counts("gold", gold_tables))
+        .unionByName(quality.row_counts("gold", jobs.gold_tables(silver)))
     )
 
 
