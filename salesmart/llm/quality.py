@@ -113,7 +113,11 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, steps: int = 200) -> QualityModel:
-    """Learn from unlabelled documents (doc_id, text): patterns from all of them, the scorer from SAMPLE."""
+    """Learn from unlabelled documents (doc_id, text): patterns from all of them, the scorer from SAMPLE.
+
+    The sample is drawn by a hash of the whole row, so documents without a doc_id
+    are in it too, and rows repeated with their doc_id count once.
+    """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple, int] = {}
@@ -130,14 +134,17 @@ def fit_quality(docs: DataFrame, steps: int = 200) -> QualityModel:
     chance = fit_labellers(patterns, np.array([r.n for r in found], float))
     posterior = dict(zip(_pattern(patterns).tolist(), chance.tolist()))
 
+    key = F.xxhash64("doc_id", "text")
+    last = docs.select(key.alias("key")).distinct().orderBy("key").limit(SAMPLE).agg(F.max("key")).first()[0]
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in pieces_of(whole)):
             labels = [posterior[p] for p in _pattern(votes(measures(batch["text"]))).tolist()]
             rows = pa.array([row.tobytes() for row in features(batch["text"]).astype(np.float16)], pa.binary())
-            yield pa.record_batch([rows, pa.array(labels)], names=["features", "label"])
+            yield pa.record_batch([batch["key"], rows, pa.array(labels)], names=["key", "features", "label"])
 
-    ids = _sample_ids(docs)
-    rows = docs.join(ids, "doc_id", "left_semi").select("text").mapInArrow(sample, "features binary, label double").toArrow()
+    chosen = docs.select(key.alias("key"), "text").where(F.col("key") <= last).mapInArrow(sample, "key long, features binary, label double")
+    rows = chosen.dropDuplicates(["key"]).orderBy("key").toArrow()
     x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).reshape(len(rows), HASHES + len(LABELLERS) + 1).astype(np.float32)
     y = rows["label"].to_numpy().astype(np.float32)
     weights, speed = np.zeros(x.shape[1], np.float32), 0.0
@@ -148,12 +155,6 @@ def fit_quality(docs: DataFrame, steps: int = 200) -> QualityModel:
     return QualityModel(weights, posterior)
 
 
-def _sample_ids(docs: DataFrame) -> DataFrame:
-    """SAMPLE documents with an id, the same on every run."""
-    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    return F.broadcast(docs.sparkSession.createDataFrame(chosen.toPandas().drop_duplicates(), "doc_id long"))
-
-
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id, score (0 to 1), label_chance and keep for every document (doc_id, text).
 
