@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import cleaning
@@ -37,20 +37,18 @@ _TYPE_BYTES = {
 }
 
 
-def estimated_row_bytes(df: DataFrame) -> int:
-    """Row width from the schema: fixed widths for primitives, 16 bytes for decimals, 32 for text."""
-    total = 0
-    for field in df.schema.fields:
-        name = field.dataType.typeName()
-        total += _TYPE_BYTES.get(name, 16 if name == "decimal" else 32)
-    return max(8, total)
+def data_bytes(df: DataFrame) -> Column:
+    """Aggregate: the size of all rows, with fixed widths for primitives, 16 bytes for decimals, and texts as long as they are."""
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    fixed = sum(_TYPE_BYTES.get(f.dataType.typeName(), 16) for f in df.schema.fields)
+    lengths = [F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name in texts]
+    return reduce(lambda a, b: a + b, lengths, F.count(F.lit(1)) * max(8, fixed))
 
 
 def broadcast_if_small(df: DataFrame, budget: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its checked size fits the budget.
 
-    The check counts the rows (one small job over the dimension) and
-    multiplies by the schema's row width.  Above the budget the frame gets
+    The check adds up the rows' sizes (one small job over the dimension).  Above the budget the frame gets
     a sort-merge hint, so neither the planner's file-size estimate (which
     undercounts compressed data) nor anything else broadcasts it; the join
     then shuffles both sides and AQE splits skewed keys.
@@ -59,9 +57,9 @@ def broadcast_if_small(df: DataFrame, budget: int | None = None) -> DataFrame:
 
 
 def broadcast_all_if_small(dims: list[DataFrame], budget: int | None = None) -> list[DataFrame]:
-    """broadcast_if_small for several dimensions, with all row counts taken in one job.
+    """broadcast_if_small for several dimensions, with all sizes measured in one job.
 
-    The counts run as one union of single-row aggregates, so the
+    The sums run as one union of single-row aggregates, so the
     dimensions' stages are scheduled together instead of one job each.
     """
     if not dims:
@@ -70,14 +68,9 @@ def broadcast_all_if_small(dims: list[DataFrame], budget: int | None = None) ->
     limit = broadcast_budget(spark) if budget is None else budget
     if limit <= 0:
         return [d.hint("merge") for d in dims]
-    counted = [
-        d.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, d in enumerate(dims)
-    ]
-    rows = {r["i"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), counted).collect()}
-    return [
-        F.broadcast(d) if rows[i] * estimated_row_bytes(d) <= limit else d.hint("merge")
-        for i, d in enumerate(dims)
-    ]
+    measured = [d.agg(data_bytes(d).alias("n")).select(F.lit(i).alias("i"), "n") for i, d in enumerate(dims)]
+    sizes = {r["i"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), measured).collect()}
+    return [F.broadcast(d) if sizes[i] <= limit else d.hint("merge") for i, d in enumerate(dims)]
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, key: str, budget: int | None = None) -> DataFrame:

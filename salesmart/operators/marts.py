@@ -46,7 +46,7 @@ def monthly_summary(silver: DataFrame) -> DataFrame:
         as_double(ratio_pct(F.col("total_profit"), F.col("total_sales"))).alias(
             "profit_margin_pct"
         ),
-    ).orderBy("year", "month", "region_name")
+    )
 
 
 PRODUCT_KEYS = ("product_id", "product_name", "product_category", "sub_category", "brand")
@@ -73,7 +73,7 @@ def product_summary(silver: DataFrame) -> DataFrame:
         as_double(ratio_pct(F.col("total_profit"), F.col("total_revenue"))).alias(
             "profit_margin_pct"
         ),
-    ).orderBy(F.desc("total_revenue"))
+    )
 
 
 def segment_summary(silver: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def segment_summary(silver: DataFrame) -> DataFrame:
         "unique_customers",
         as_double("avg_order_value").alias("avg_order_value"),
         as_double("total_discount").alias("total_discount"),
-    ).orderBy("year", "month", "segment")
+    )
 
 
 STORE_KEYS = ("store_id", "store_name", "store_type", "store_city", "region_name")
@@ -117,7 +117,7 @@ def store_summary(silver: DataFrame) -> DataFrame:
         "total_orders",
         "unique_customers",
         as_double("avg_order_value").alias("avg_order_value"),
-    ).orderBy(F.desc("total_sales"))
+    )
 
 
 def payment_summary(silver: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def payment_summary(silver: DataFrame) -> DataFrame:
         as_double("total_sales").alias("total_sales"),
         "total_orders",
         as_double("avg_order_value").alias("avg_order_value"),
-    ).orderBy("year", "month", F.desc("total_sales"))
+    )
 
 
 def store_summary_by_store_region(silver: DataFrame, regions: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ and scans read only the columns and rows a query needs."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from salesmart.operators import enrich
 from salesmart.plans import queries
 from tests.conftest import sf_dir
 
@@ -82,3 +84,11 @@ def test_broadcast_budget_parsing(spark):
             assert broadcast_budget(spark) == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", original)
+
+
+def test_long_texts_count_towards_the_broadcast_budget(spark):
+    # Made-up dimension: few rows, but long texts.
+    dim = spark.range(10).withColumn("note", F.repeat(F.lit("x"), 1000))
+    fact = spark.range(100)
+    assert "BroadcastHashJoin" in plan_of(enrich.lookup_join(fact, dim, "id", budget=20_000))
+    assert "BroadcastHashJoin" not in plan_of(enrich.lookup_join(fact, dim, "id", budget=5_000))
