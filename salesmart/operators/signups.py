@@ -45,7 +45,8 @@ def customer_fuzzy_matches(signups: DataFrame, customers: DataFrame, name_errors
     Customers count with their latest version, inactive ones included.  Case,
     spacing and the punctuation of phones don't matter.  Pairs to compare are
     found by equal hashes of contacts with a character left out, so none is
-    missed and nobody is compared with everybody.
+    missed and nobody is compared with everybody.  A text has as many hashes as
+    characters, so a small table of people can have many: these joins always shuffle.
     """
     people = signups.select("signup_id", _tidy(F.col("full_name")).alias("name"), _ends_trimmed(F.col("email")).alias("email"), _digits(F.col("phone")).alias("phone"))
     known = latest_version(customers.select("customer_id", "first_name", "last_name", "email", "phone", "updated_at"), "customer_id", "updated_at").select(
@@ -55,11 +56,11 @@ def customer_fuzzy_matches(signups: DataFrame, customers: DataFrame, name_errors
         _digits(F.col("phone")).alias("phone"),
     )
     named = "name is not null"
-    pairs = _keys(people.where(named), "signup_id").join(_keys(known.where(named), "customer_id"), "key").select("signup_id", "customer_id").distinct()
+    pairs = _keys(people.where(named), "signup_id").join(_keys(known.where(named), "customer_id").hint("merge"), "key").select("signup_id", "customer_id").distinct()
     distance = lambda c: F.levenshtein(F.col(f"s.{c}"), F.col(f"c.{c}")).alias(f"{c}_distance")
     return (
-        pairs.join(people.alias("s"), "signup_id")
-        .join(known.alias("c"), "customer_id")
+        pairs.join(people.alias("s").hint("merge"), "signup_id")
+        .join(known.alias("c").hint("merge"), "customer_id")
         .select("signup_id", "customer_id", distance("name"), distance("email"), distance("phone"))
         .where((F.col("name_distance") <= name_errors) & ((F.col("email_distance") <= 1) | (F.col("phone_distance") <= 1)))
     )

@@ -148,3 +148,8 @@ def test_level_shifts_are_found_and_shared_seasons_are_not(spark):
     got = {r.store_id: r for r in level_shifts.store_level_shifts(spark.createDataFrame(rows, "store_id long, sale_date date")).collect()}
     assert {s: r.direction for s, r in got.items()} == {0: "down", 1: "up"}
     assert abs((got[0].shift_date - day(300)).days) <= 20 and abs((got[1].shift_date - day(200)).days) <= 20
+
+
+def test_contact_hashes_are_never_broadcast(spark):
+    matches = queries.customer_fuzzy_matches(spark, sf_dir("sf0.001"))
+    assert "Broadcast" not in matches._jdf.queryExecution().executedPlan().toString()
