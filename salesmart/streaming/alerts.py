@@ -4,7 +4,8 @@ Spark's state store keeps what is known of every return.  Each micro-batch
 writes the returns it touched to ``returns``, under every return date they have
 had, and moves the clock to the latest return date received.  So the returns that
 fall due without any new row are found under the few dates that the clock has
-passed since the last batch.  ``alerts`` logs each alert raised or withdrawn.
+passed since the last batch.  Each file is sorted by these dates, so a read skips
+the others; a folder for each date would mean a file for each date and task.  ``alerts`` logs each alert raised or withdrawn.
 
 All logs have a folder for each batch.  A batch reads only earlier ones and
 replaces its own, so a restart neither loses nor repeats an alert.
@@ -49,7 +50,7 @@ class PendingReturnAlerts:
         spark = changed.sparkSession
         path = f"{self.base}/returns/batch_id={batch_id}"
         rows = changed.withColumn("under", F.explode("dates")).drop("dates")
-        rows.hint("rebalance", "under").write.mode("overwrite").partitionBy("under").parquet(path)
+        rows.sortWithinPartitions("under").write.mode("overwrite").parquet(path)
         changed = spark.read.schema(rows.schema).parquet(path)
         clock = changed.agg(F.max("under")).first()[0]
         known = self._earlier(spark, "clock", batch_id)

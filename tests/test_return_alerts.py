@@ -35,3 +35,11 @@ def test_alerts_follow_the_clock_and_late_decisions(spark):
         assert got == {i: (day, 14) for i, day in want.items()}
     raised = spark.read.parquet(f"{base}/state/alerts").where("open and return_id = 1").count()
     assert raised == 2  # once, and again with its earlier date
+
+
+def test_returns_of_many_days_are_stored_in_few_files(spark):
+    base = tempfile.mkdtemp(prefix="alerts-")
+    rows = [asked(i, i % 300) for i in range(1200)]
+    alerts.PendingReturnAlerts(base)(alerts.return_states(spark.createDataFrame(rows, schemas.SALE_RETURNS).repartition(4)), 0)
+    assert len(spark.read.parquet(f"{base}/returns").inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert alerts.open_alerts(spark, base).count() == 1200 - 4 * 15
