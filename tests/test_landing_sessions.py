@@ -6,7 +6,10 @@ import datetime as dt
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from salesmart import schemas
+from salesmart.plans import queries
 from salesmart.streaming import sessions, sources
 
 START = dt.datetime(2024, 1, 1)
@@ -46,3 +49,15 @@ def test_sessions_merge_when_late_rows_join_them(spark):
         hours = lambda t: round((t - START).total_seconds() / 3600)
         got = {(r.store_id, hours(r.session_start)): (hours(r.session_end), r.rows_landed, r.sales, r.silent_hours) for r in sessions.landing_sessions(spark, f"{base}/state").collect()}
         assert got == expected(seen, 48)
+
+
+def test_sales_land_in_as_many_files_as_they_are_read_in(spark):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    sales = spark.range(0, 4000, numPartitions=8).select(F.col("id").alias("sale_id"))
+    landed = []
+    queries._land_in_parts(
+        sales, F.col("sale_id") % 3, f"{folder}/landing",
+        lambda stream: stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).foreachBatch(lambda rows, _: landed.append(rows.count())).start(),
+    )
+    assert landed == [1334, 1333, 1333]
+    assert len(spark.read.parquet(f"{folder}/landing").inputFiles()) == 24
