@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import row_hashes
 from salesmart.schemas import CRITICAL_COLUMNS
 
 
@@ -88,12 +89,14 @@ def _table_stats(name: str, df: DataFrame, cols: Sequence[str], with_distinct_ro
     """Rows, nulls and distinct keys of a table, and its distinct rows if asked for.
 
     Grouping by all columns, then by key, then in total combines rows before each
-    shuffle, where several distinct counts side by side would multiply them.
+    shuffle, where several distinct counts side by side would multiply them.  Rows
+    are told apart by their key and 128 bits of hashes, which are shorter than they are.
     """
-    nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in cols])
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")) if with_distinct_rows else df.withColumn("_n", F.lit(1))
-    per_key = rows.groupBy(cols[0]).agg(
-        F.sum("_n").alias("total_rows"), F.sum(F.col("_n") * nulls).alias("null_values"), F.count(F.lit(1)).alias("distinct_rows")
+    nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in cols])
+    rows = df.select(F.col(cols[0]).alias("_key"), nulls.alias("_nulls"), *(row_hashes(df.columns) if with_distinct_rows else ()))
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n")) if with_distinct_rows else rows.withColumn("_n", F.lit(1))
+    per_key = rows.groupBy("_key").agg(
+        F.sum("_n").alias("total_rows"), F.sum(F.col("_n") * F.col("_nulls")).alias("null_values"), F.count(F.lit(1)).alias("distinct_rows")
     )
     sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("total_rows", "null_values", "distinct_rows")]
     return per_key.agg(*sums, F.count(F.lit(1)).alias("distinct_keys")).withColumn("table_name", F.lit(name))

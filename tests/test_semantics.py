@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from salesmart import schemas
 from salesmart.functions.columns import amount_band, full_name, mean_money, quarter_label
 from salesmart.operators import analytics, calendar, cleaning, enrich, flat_feed, marts, quality, reports
+from salesmart.sources.tables import read_tables
+from tests.conftest import sf_dir
 
 D = Decimal
 TS = dt.datetime
@@ -270,3 +272,17 @@ def test_ratios_are_rounded_once(spark):
     df = spark.createDataFrame([tuple(map(Decimal, v)) for v in values], "n decimal(28,2), d decimal(28,2)")
     got = [r[0] for r in df.select(ratio_pct(df.n, df.d)).collect()]
     assert got == [Decimal("84.74"), Decimal("-84.75"), None, Decimal("-12.50")]
+
+
+def test_quality_report_tells_rows_apart_by_hashes(spark):
+    rows = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, "b", "c")]
+    report = quality.quality_report({"t": spark.createDataFrame(rows, "id long, note string, place string")}, {"t": ["id", "note"]})
+    assert report.collect() == [("t", 4, 3, 1, 2, "FAIL")]
+    dealt = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("note#" in line or "place#" in line for line in dealt)
+
+
+def test_sales_are_clustered_before_small_dimensions_widen_them(spark):
+    silver = enrich.enrich_raw(read_tables(spark, sf_dir("sf0.001")), cluster_by=("year", "month"))
+    plan = silver._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("RebalancePartitions")
