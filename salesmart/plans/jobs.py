@@ -83,8 +83,8 @@ def bronze_to_silver(spark: SparkSession, src: str, dst: str, fmt: str = "parque
     write_parquet(quality.quality_report(raw), _path(dst, "_quality/quality_report"))
     quarantine_sales(spark, raw["sales_transactions"], _path(dst, "_quarantine/sales"))
 
-    sales = enrich.enrich_raw(raw)
-    write_partitioned_parquet(sales, _path(dst, "sales"))
+    sales = enrich.enrich_raw(raw, cluster_by=("year", "month"))
+    write_partitioned_parquet(sales, _path(dst, "sales"), clustered=True)
     side = {
         "customers": cleaning.clean_customers(raw["customers"]),
         "products": cleaning.clean_products(raw["products"]),
