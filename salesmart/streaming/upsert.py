@@ -27,7 +27,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.cleaning import clean_sales
+from salesmart.operators.cleaning import clean_latest_sales
 from salesmart.operators.dedup import latest_version
 from salesmart.operators.enrich import ENRICHED_COLUMNS, enrich_sales
 from salesmart.sources.sinks import table_exists
@@ -98,7 +98,7 @@ class SilverSalesUpsert:
             return
 
         raw_changed = changed.select(*batch.columns)
-        cleaned = clean_sales(raw_changed)
+        cleaned = clean_latest_sales(raw_changed)
         new_rows = enrich_sales(
             cleaned,
             self.dims["customers"],
@@ -106,6 +106,7 @@ class SilverSalesUpsert:
             self.dims["stores"],
             self.dims["regions"],
             self.dims["promotions"],
+            cluster_by=PARTITIONS,
         )
         old_months = changed.where(F.coalesce(F.col("_prev_in"), F.lit(False))).select(
             F.col("_prev_year").alias("year"), F.col("_prev_month").alias("month")
@@ -122,14 +123,14 @@ class SilverSalesUpsert:
                 .where(_month_filter(months))
                 .join(changed.select("sale_id"), "sale_id", "left_anti")
                 .select(*ENRICHED_COLUMNS)
+                .hint("rebalance", *PARTITIONS)
             )
             rebuilt = kept.unionByName(new_rows)
         rebuilt.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staging}/silver")
         staged = spark.read.parquet(f"{staging}/silver").select(*ENRICHED_COLUMNS)
 
         (
-            staged.hint("rebalance", *PARTITIONS)
-            .write.mode("overwrite")
+            staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITIONS)
             .parquet(self.silver)
