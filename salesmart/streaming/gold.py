@@ -6,7 +6,7 @@ and counts of a group follow from those alone.  What sums can't tell is looked
 up in logs, each divided so that a batch reads only the parts it touches:
 
 * ``versions``: every version of a sale that was newest when it landed, by range of sale ids;
-* ``buyers``: sales by group and customer, for distinct customers, by customer bucket;
+* ``buyers``: sales by group (as a hash) and customer, for distinct customers, by customer bucket;
 * ``amounts``: sales by group and amount, for least and greatest amounts, by sale month;
 * ``gold``: the new state of every group that a batch changed;
 * ``changes``: the signed rows of each batch, which explain every change of the gold tables.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import as_double, ratio_pct, rounded_ratio
-from salesmart.operators.cleaning import clean_sales
+from salesmart.operators.cleaning import clean_latest_sales
 from salesmart.operators.dedup import latest_version
 from salesmart.operators.enrich import enrich_sales
 from salesmart.operators.marts import PRODUCT_KEYS, STORE_KEYS
@@ -51,6 +51,8 @@ MEASURES = {
 SUMS = {"total_sales": "final_amount", "total_profit": "profit", "total_discount": "discount_amount", "total_tax": "tax_amount", "total_units_sold": "quantity"}
 COUNTS = ("total_orders", "unique_customers")
 GROUP = ["table_name", "group"]
+#: The tables that count distinct customers.
+BUYERS = [name for name, measures in MEASURES.items() if "unique_customers" in measures]
 
 
 class GoldRefresh:
@@ -77,7 +79,7 @@ class GoldRefresh:
 
     def _signed(self, sales: DataFrame, sign: int) -> DataFrame:
         names = ("customers", "products", "stores", "regions", "promotions")
-        return enrich_sales(clean_sales(sales), *(self.dims[n] for n in names)).withColumn("sign", F.lit(sign))
+        return enrich_sales(clean_latest_sales(sales), *(self.dims[n] for n in names)).withColumn("sign", F.lit(sign))
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Enriched sales that stop counting (sign -1) and that count from now on (1)."""
@@ -107,7 +109,8 @@ class GoldRefresh:
             sums.append(F.coalesce(F.sum(F.col("sign") * F.col(c)), F.lit(0)).cast(kind).alias(name))
             sums.append(F.sum(F.when(F.col(c).isNotNull(), F.col("sign")).otherwise(0)).alias(f"known_{name}"))
         new = changes.groupBy(GROUP).agg(*sums)
-        new = new.join(self._new_customers(changes, batch_id), GROUP, "left").fillna(0, ["unique_customers"])
+        new = new.withColumn("group_hash", F.xxhash64(*GROUP)).join(self._new_customers(changes, batch_id), "group_hash", "left")
+        new = new.drop("group_hash").fillna(0, ["unique_customers"])
 
         earlier = self._before(spark, "gold", batch_id)
         if earlier is not None:
@@ -118,18 +121,19 @@ class GoldRefresh:
 
     def _new_customers(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """By how many the distinct customers of each changed group grow or fall."""
-        pair = [*GROUP, "customer_id"]
+        pair = ["group_hash", "customer_id"]
         bucket = F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)).alias("bucket")
-        sales = changes.groupBy(pair).agg(F.sum("sign").alias("n")).where("n != 0").select("*", bucket)
+        sales = changes.where(F.col("table_name").isin(BUYERS)).select(F.xxhash64(*GROUP).alias("group_hash"), "customer_id", "sign")
+        sales = sales.groupBy(pair).agg(F.sum("sign").alias("n")).where("n != 0").select("*", bucket)
         sales = self._write(sales, "buyers", batch_id, "bucket")
         earlier = self._before(changes.sparkSession, "buyers", batch_id)
         if earlier is None:
-            return sales.groupBy(GROUP).agg(F.count("*").alias("unique_customers"))
+            return sales.groupBy("group_hash").agg(F.count("*").alias("unique_customers"))
         touched = [r.bucket for r in sales.select("bucket").distinct().collect()]
-        held = earlier.where(F.col("bucket").isin(touched)).join(sales.select(pair), pair, "left_semi").groupBy(pair).agg(F.sum("n").alias("held"))
-        both = sales.join(held, pair, "left").fillna(0, ["held"])
+        held = earlier.where(F.col("bucket").isin(touched)).select(*pair, F.lit(0).alias("n"), F.col("n").alias("held"))
+        both = sales.select(*pair, "n", F.lit(0).alias("held")).union(held).groupBy(pair).agg(F.sum("n").alias("n"), F.sum("held").alias("held")).where("n != 0")
         step = F.expr("cast(held + n > 0 as bigint) - cast(held > 0 as bigint)")
-        return both.groupBy(GROUP).agg(F.sum(step).alias("unique_customers"))
+        return both.groupBy("group_hash").agg(F.sum(step).alias("unique_customers"))
 
     def _extremes(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The greatest and least amounts now in each changed group of the monthly table."""
