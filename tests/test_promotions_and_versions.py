@@ -62,6 +62,30 @@ def test_version_diff_names_columns_and_reads_differing_stretches_only(spark):
     assert versions.version_diff(spark, f"{base}/none", f"{base}/new").where("change = 'added'").count() == len({r[0] for r in new})
 
 
+def shuffled_bytes(df):
+    """Size of all rows that the finished plan of ``df`` shuffled."""
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("dataSize").value()
+        inner = [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else []
+        nodes += inner or [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def test_version_diff_shuffles_whole_rows_of_changed_sales_only(spark):
+    base = tempfile.mkdtemp(prefix="versions-")
+    old = spark.range(3000).select(F.col("id").alias("sale_id"), F.repeat(F.lit("x"), 2000).alias("note"))
+    new = old.withColumn("note", F.when(F.col("sale_id") % 1000 == 7, "y").otherwise(F.col("note")))
+    versions.store_version(old, f"{base}/old", stretches=2)
+    versions.store_version(new, f"{base}/new", stretches=2)
+    diff = versions.version_diff(spark, f"{base}/old", f"{base}/new")
+    assert {tuple(r) for r in diff.collect()} == {(i, "changed", "note") for i in (7, 1007, 2007)}
+    assert 0 < shuffled_bytes(diff) < 1_000_000  # the texts take 12 MB
+
+
 def test_silver_versions_against_a_plain_comparison(spark):
     root = sf_dir("sf0.001")
     got = {r.sale_id: (r.change, r.changed_columns) for r in queries.silver_version_diff(spark, root).collect()}
