@@ -90,10 +90,10 @@ def _table_stats(name: str, df: DataFrame, cols: Sequence[str], with_distinct_ro
 
     Grouping by all columns, then by key, then in total combines rows before each
     shuffle, where several distinct counts side by side would multiply them.  Rows
-    are told apart by their key and 128 bits of hashes, which are shorter than they are.
+    with the same key are told apart by a 64-bit hash, which is shorter than they are.
     """
     nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in cols])
-    rows = df.select(F.col(cols[0]).alias("_key"), nulls.alias("_nulls"), *(row_hashes(df.columns) if with_distinct_rows else ()))
+    rows = df.select(F.col(cols[0]).alias("_key"), nulls.alias("_nulls"), *(row_hashes(df.columns)[:1] if with_distinct_rows else ()))
     rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n")) if with_distinct_rows else rows.withColumn("_n", F.lit(1))
     per_key = rows.groupBy("_key").agg(
         F.sum("_n").alias("total_rows"), F.sum(F.col("_n") * F.col("_nulls")).alias("null_values"), F.count(F.lit(1)).alias("distinct_rows")

@@ -87,3 +87,16 @@ def assert_same_rows(spark_df: DataFrame, con, sql: str) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"\nspark:  {a}\nduckdb: {b}"
+
+
+def shuffled_bytes(df):
+    """Size of all rows that the finished plan of ``df`` shuffled."""
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("dataSize").value()
+        inner = [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else []
+        nodes += inner or [node.children().apply(i) for i in range(node.children().size())]
+    return total

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from salesmart.operators import analytics
 from salesmart.plans import jobs, queries
 from salesmart.sources.sinks import read_partitioned_parquet
-from tests.conftest import rows_of_spark, sf_dir
+from tests.conftest import rows_of_spark, sf_dir, shuffled_bytes
 
 ROOT = sf_dir("sf0.01")
 
@@ -39,6 +42,22 @@ def test_silver_to_gold_and_reports_read_stored_tables(spark):
     assert spark.sql("SELECT count(*) FROM monthly_summary").first()[0] == gold["monthly_summary"]
 
 
+def test_quarantine_shuffles_the_broken_rule_instead_of_the_values(spark):
+    raw = spark.range(3000).select(
+        (F.col("id") % 2000).alias("sale_id"),
+        F.timestamp_seconds(F.col("id")).alias("ingest_ts"),
+        F.lit(1).alias("customer_id"),
+        F.when(F.col("id") != 1500, 1).alias("product_id"),
+        F.lit(1).cast("decimal(18,2)").alias("final_amount"),
+        F.when(F.col("id") % 2 == 0, "Completed").otherwise(F.repeat(F.lit("x"), 1000)).alias("sale_status"),
+    )
+    dropped = analytics.sales_quarantine(raw)
+    got = {(r.sale_id, r.ingest_ts.timestamp()): r.reason for r in dropped.collect()}
+    want = {(i % 2000, i): "superseded" if i < 1000 else "missing_key" if i == 1500 else "not_completed" for i in range(3000) if i < 1000 or i == 1500 or i % 2}
+    assert got == want
+    assert 0 < shuffled_bytes(dropped) < 500_000  # the values take 1.5 MB
+
+
 def test_flat_sales_etl_writes_headered_csv_and_parquet(spark):
     dst = tempfile.mkdtemp(prefix="flat-")
     counts = {r["table_name"]: r["row_count"] for r in jobs.flat_sales_etl(spark, jobs.read_flat_feed(spark, ROOT), dst).collect()}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import customer_sketches, level_shifts, promotions, signups, versions
 from salesmart.plans import queries
-from tests.conftest import sf_dir
+from tests.conftest import sf_dir, shuffled_bytes
 
 START = dt.date(2024, 1, 1)
 
@@ -62,19 +62,6 @@ def test_version_diff_names_columns_and_reads_differing_stretches_only(spark):
     assert versions.version_diff(spark, f"{base}/none", f"{base}/new").where("change = 'added'").count() == len({r[0] for r in new})
 
 
-def shuffled_bytes(df):
-    """Size of all rows that the finished plan of ``df`` shuffled."""
-    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
-    while nodes:
-        node = nodes.pop()
-        kind = node.getClass().getSimpleName()
-        if kind == "ShuffleExchangeExec":
-            total += node.metrics().apply("dataSize").value()
-        inner = [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else []
-        nodes += inner or [node.children().apply(i) for i in range(node.children().size())]
-    return total
-
-
 def test_version_diff_shuffles_whole_rows_of_changed_sales_only(spark):
     base = tempfile.mkdtemp(prefix="versions-")
     old = spark.range(3000).select(F.col("id").alias("sale_id"), F.repeat(F.lit("x"), 2000).alias("note"))
