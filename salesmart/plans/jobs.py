@@ -124,12 +124,12 @@ def bronze_to_silver_curated(spark: SparkSession, src: str, dst: str, fmt: str =
     return _materialize(_counts(spark, written))
 
 
-def gold_tables(silver_sales: DataFrame) -> dict[str, DataFrame]:
+def gold_tables(silver_sales: DataFrame, stored: bool = False) -> dict[str, DataFrame]:
     return {
-        "monthly_summary": marts.monthly_summary(silver_sales),
-        "product_summary": marts.product_summary(silver_sales),
-        "segment_summary": marts.segment_summary(silver_sales),
-        "store_summary": marts.store_summary(silver_sales),
+        "monthly_summary": marts.monthly_summary(silver_sales, stored),
+        "product_summary": marts.product_summary(silver_sales, stored),
+        "segment_summary": marts.segment_summary(silver_sales, stored),
+        "store_summary": marts.store_summary(silver_sales, stored),
         "payment_summary": marts.payment_summary(silver_sales),
     }
 
@@ -137,7 +137,7 @@ def gold_tables(silver_sales: DataFrame) -> dict[str, DataFrame]:
 def silver_to_gold(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """Read stored silver sales (partition columns restored) and write the five gold tables."""
     sales = read_partitioned_parquet(spark, _path(silver, "sales"))
-    for name, df in gold_tables(sales).items():
+    for name, df in gold_tables(sales, stored=True).items():
         write_parquet(df, _path(gold, name))
     return _materialize(_counts(spark, {name: _path(gold, name) for name in GOLD_TABLES}))
 

@@ -42,6 +42,32 @@ def test_silver_to_gold_and_reports_read_stored_tables(spark):
     assert spark.sql("SELECT count(*) FROM monthly_summary").first()[0] == gold["monthly_summary"]
 
 
+def test_gold_tables_count_customers_without_shuffling_sums_or_names(spark):
+    path = tempfile.mkdtemp(prefix="sales-")
+    sales = spark.range(4000).select(
+        F.when(F.col("id") > 0, F.col("id") % 1500).alias("customer_id"),
+        (F.col("id") % 2).alias("product_id"),
+        F.repeat(F.lit("x"), 1000).alias("product_name"),
+        F.when(F.col("id") % 4 < 2, "a").alias("product_category"),
+        F.when(F.col("id") % 4 >= 2, "a").alias("sub_category"),
+        F.lit(None).cast("string").alias("brand"),
+        F.lit(1).alias("quantity"),
+        F.lit(2).cast("decimal(18,2)").alias("final_amount"),
+        F.lit(1).cast("decimal(18,2)").alias("profit"),
+    )
+    sales.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    table = jobs.marts.product_summary(stored, stored=True)
+    rows = rows_of_spark(table)
+    assert rows == rows_of_spark(jobs.marts.product_summary(stored))
+    want = {}
+    for i in range(1, 4000):
+        want.setdefault((i % 2, i % 4 < 2), set()).add(i % 1500)
+    got = {(r.product_id, r.product_category is not None): r.unique_customers for r in table.collect()}
+    assert got == {group: len(customers) for group, customers in want.items()}
+    assert 0 < shuffled_bytes(table) < 1_000_000  # a name for each group and customer takes 3 MB
+
+
 def test_quarantine_shuffles_the_broken_rule_instead_of_the_values(spark):
     raw = spark.range(3000).select(
         (F.col("id") % 2000).alias("sale_id"),
