gold_incremental_refresh: store each changed sale once and read a batch's changes less often

Symptom: Merging three batches of 205,011 sales versions read 7,625,933 rows.
Evidence: Changed sales were stored five times, once for each gold table, and scanned up to six times a batch; added and replaced sales were enriched separately.
Fix: Store a changed sale in one row with its five groups, store the sums of each touched group so that later steps need not compute them again, and enrich all changed sales together.
Effect: at 1 GB of input CPU 1987 -> 1847 s, shuffle 9.42 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 7.25 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9006 -> 7879 s, shuffle 55.17 -> 53.40 GB, spill 1.65 -> 1.65 GB, read 70.20 -> 43.10 GB, longest task 78 -> 82 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2158 -> 1867 s, shuffle 8.83 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 11.38 -> 6.97 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -9,7 +9,8 @@ up in logs, each divided so that a batch reads only the parts it touches:
 * ``buyers``: sales by group (as a hash) and customer, for distinct customers, by customer bucket;
 * ``amounts``: sales by group and amount, for least and greatest amounts, by sale month;
 * ``gold``: the new state of every group that a batch changed;
-* ``changes``: the signed rows of each batch, which explain every change of the gold tables.
+* ``changes``: the signed sales of each batch with their group in each table, which explain every change of the gold tables;
+* ``sums``: what those add up to in each group they touch.
 
 Every log has a folder for each batch.  A batch reads only the folders before its
 own and replaces its own, so running it again after a failure changes nothing.
@@ -17,7 +18,7 @@ own and replaces its own, so running it again after a failure changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,12 @@ GROUP = ["table_name", "group"]
 BUYERS = [name for name, measures in MEASURES.items() if "unique_customers" in measures]
 
 
+def _by_group(changes: DataFrame, names: Iterable[str], *values: str) -> DataFrame:
+    """Each change once for each of the named tables, with its group there."""
+    groups = F.array(*(F.struct(F.lit(name).alias("table_name"), F.col(name).alias("group")) for name in names))
+    return changes.select(F.inline(groups), *values)
+
+
 class GoldRefresh:
     """A ``foreachBatch`` function that merges a batch of raw sales into the gold tables under ``base``.
 
@@ -77,9 +84,9 @@ class GoldRefresh:
         (writer.partitionBy(*parts) if parts else writer).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def _signed(self, sales: DataFrame, sign: int) -> DataFrame:
+    def _enriched(self, signed: DataFrame) -> DataFrame:
         names = ("customers", "products", "stores", "regions", "promotions")
-        return enrich_sales(clean_latest_sales(sales), *(self.dims[n] for n in names)).withColumn("sign", F.lit(sign))
+        return enrich_sales(clean_latest_sales(signed, "sign"), *(self.dims[n] for n in names), kept=("sign",))
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Enriched sales that stop counting (sign -1) and that count from now on (1)."""
@@ -87,43 +94,41 @@ class GoldRefresh:
         ids = F.floor(F.col("sale_id") / IDS_TOGETHER).alias("ids")
         newest, earlier = latest_version(batch, "sale_id", "ingest_ts").select("*", ids), self._before(spark, "versions", batch_id)
         if earlier is None:
-            return self._signed(self._write(newest, "versions", batch_id, "ids").select(columns), 1)
-        touched = [r.ids for r in newest.select("ids").distinct().collect()]
+            return self._enriched(self._write(newest, "versions", batch_id, "ids").select(*columns, F.lit(1).alias("sign")))
+        touched = [r.ids for r in batch.select(ids).distinct().collect()]
         known = latest_version(earlier.where(F.col("ids").isin(touched)).select(columns), "sale_id", "ingest_ts")
         last = known.select("sale_id", F.col("ingest_ts").alias("_last"))
         newest = newest.join(last, "sale_id", "left").where("_last is null or ingest_ts > _last").drop("_last")
-        newest = self._write(newest, "versions", batch_id, "ids").select(columns)
-        replaced = known.join(newest.select("sale_id"), "sale_id", "left_semi").select(columns)
-        return self._signed(newest, 1).union(self._signed(replaced, -1))
+        newest = self._write(newest, "versions", batch_id, "ids")
+        replaced = known.join(newest.select("sale_id"), "sale_id", "left_semi")
+        return self._enriched(newest.select(*columns, F.lit(1).alias("sign")).union(replaced.select(*columns, F.lit(-1).alias("sign"))))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        groups = F.array(*(
-            F.struct(F.lit(name).alias("table_name"), F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}).alias("group")) for name, keys in KEYS.items()
-        ))
-        values = [F.col(c) for c in ("customer_id", "year", "month", "sign", *SUMS.values())]
-        changes = self._write(self._changes(batch, batch_id).select(F.inline(groups), *values), "changes", batch_id)
+        groups = [F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}).alias(name) for name, keys in KEYS.items()]
+        values = ["customer_id", "year", "month", "sign", *SUMS.values()]
+        changes = self._write(self._changes(batch, batch_id).select(*groups, *values), "changes", batch_id)
         sums = [F.sum("sign").alias("total_orders")]
         for name, c in SUMS.items():
             kind = "bigint" if c == "quantity" else "decimal(28,2)"
             sums.append(F.coalesce(F.sum(F.col("sign") * F.col(c)), F.lit(0)).cast(kind).alias(name))
             sums.append(F.sum(F.when(F.col(c).isNotNull(), F.col("sign")).otherwise(0)).alias(f"known_{name}"))
-        new = changes.groupBy(GROUP).agg(*sums)
+        new = self._write(_by_group(changes, KEYS, "sign", *SUMS.values()).groupBy(GROUP).agg(*sums), "sums", batch_id)
+        touched = new.select(GROUP)
         new = new.withColumn("group_hash", F.xxhash64(*GROUP)).join(self._new_customers(changes, batch_id), "group_hash", "left")
         new = new.drop("group_hash").fillna(0, ["unique_customers"])
 
-        earlier = self._before(spark, "gold", batch_id)
+        earlier = self._before(batch.sparkSession, "gold", batch_id)
         if earlier is not None:
-            held = latest_version(earlier.join(new.select(GROUP), GROUP, "left_semi"), GROUP, "batch_id").select(new.columns)
+            held = latest_version(earlier.join(touched, GROUP, "left_semi"), GROUP, "batch_id").select(new.columns)
             added = [F.sum(c).cast(new.schema[c].dataType).alias(c) for c in new.columns if c not in GROUP]
             new = new.union(held).groupBy(GROUP).agg(*added)
-        self._write(new.join(self._extremes(changes, batch_id), GROUP, "left"), "gold", batch_id)
+        self._write(new.join(self._extremes(changes, touched, batch_id), GROUP, "left"), "gold", batch_id)
 
     def _new_customers(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """By how many the distinct customers of each changed group grow or fall."""
         pair = ["group_hash", "customer_id"]
         bucket = F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)).alias("bucket")
-        sales = changes.where(F.col("table_name").isin(BUYERS)).select(F.xxhash64(*GROUP).alias("group_hash"), "customer_id", "sign")
+        sales = _by_group(changes, BUYERS, "customer_id", "sign").select(F.xxhash64(*GROUP).alias("group_hash"), "customer_id", "sign")
         sales = sales.groupBy(pair).agg(F.sum("sign").alias("n")).where("n != 0").select("*", bucket)
         sales = self._write(sales, "buyers", batch_id, "bucket")
         earlier = self._before(changes.sparkSession, "buyers", batch_id)
@@ -135,19 +140,19 @@ class GoldRefresh:
         step = F.expr("cast(held + n > 0 as bigint) - cast(held > 0 as bigint)")
         return both.groupBy("group_hash").agg(F.sum(step).alias("unique_customers"))
 
-    def _extremes(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """The greatest and least amounts now in each changed group of the monthly table."""
-        monthly = changes.where(F.col("table_name") == "monthly_summary")
+    def _extremes(self, changes: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+        """The greatest and least amounts now in each ``touched`` group of the monthly table."""
         amount = [*GROUP, "final_amount"]
-        sales = monthly.groupBy(*amount, "year", "month").agg(F.sum("sign").alias("n")).where("n != 0")
+        sales = _by_group(changes, ["monthly_summary"], "final_amount", "year", "month", "sign")
+        sales = sales.groupBy(*amount, "year", "month").agg(F.sum("sign").alias("n")).where("n != 0")
         sales = self._write(sales, "amounts", batch_id, "year", "month")
         every = sales.select(*amount, "n")
         earlier = self._before(changes.sparkSession, "amounts", batch_id)
         if earlier is not None:
-            touched = F.lit(False)
-            for year, month in monthly.select("year", "month").distinct().collect():
-                touched |= F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month))
-            every = every.union(earlier.where(touched).join(monthly.select(GROUP).distinct(), GROUP, "left_semi").select(*amount, "n"))
+            groups, in_months = touched.where(F.col("table_name") == "monthly_summary"), F.lit(False)
+            for year, month in groups.select(F.inline(F.array(F.from_json("group", "year int, month int")))).distinct().collect():
+                in_months |= F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month))
+            every = every.union(earlier.where(in_months).join(groups, GROUP, "left_semi").select(*amount, "n"))
         left = every.groupBy(amount).agg(F.sum("n").alias("n")).where("n > 0")
         return left.groupBy(GROUP).agg(F.max("final_amount").alias("max_order_value"), F.min("final_amount").alias("min_order_value"))
 

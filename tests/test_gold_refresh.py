@@ -38,7 +38,20 @@ WORN = [
 ]
 
 
-@pytest.mark.parametrize("batches", [BATCHES, WORN])
+def sparse(sale_id, status, day, final):
+    """A made-up sale without a store, payment method or date."""
+    return row(sale_id, status, t(day), date=None, final=final, store=None)[:11] + (None, status, t(day))
+
+
+#: Each comes twice; the dearest sale is corrected, then the cheapest one goes.
+SPARSE = [
+    [sparse(1, "Completed", 11, "90.00"), sparse(2, "Completed", 11, "40.00"), sparse(3, "Completed", 11, "5.00")] * 2,
+    [sparse(1, "Completed", 12, "60.00")] * 2,
+    [sparse(3, "Cancelled", 13, "5.00")] * 2,
+]
+
+
+@pytest.mark.parametrize("batches", [BATCHES, WORN, SPARSE])
 def test_batches_with_a_restart_give_the_tables_of_a_full_run(spark, batches):
     dims = _dims(spark)
     base = run_in_two_phases(spark, lambda s, b: gold.start_gold_refresh(s, dims, f"{b}/gold", f"{b}/ckpt"), batches)
@@ -56,6 +69,15 @@ def test_a_repeated_batch_changes_nothing_and_other_groups_stay(spark):
     assert [r.group for r in changed.select("group").collect()] == ['{"payment_method":"Card","year":2024,"month":1}']
 
 
+def test_a_changed_sale_is_stored_once_for_all_tables(spark):
+    base = tempfile.mkdtemp(prefix="gold-")
+    refresh = gold.GoldRefresh(_dims(spark), base)
+    for n in (0, 1):
+        refresh(spark.createDataFrame(WORN[n], schemas.SALES_TRANSACTIONS), n)
+    changes = spark.read.parquet(f"{base}/changes").groupBy("batch_id", "sign").count().collect()
+    assert {(r["batch_id"], r["sign"]): r["count"] for r in changes} == {(0, 1): 4, (1, 1): 1, (1, -1): 3}
+
+
 def test_totals_agree_over_the_given_tables(spark):
     root = sf_dir("sf0.001")
     got = queries.gold_incremental_refresh(spark, root).collect()
