silver_sales_upsert: write rebuilt months once and sort less in each task

Symptom: Tasks of the merge held up to 61 MB for sorting, which spills when memory is short.
Evidence: Rebuilt months and the registry were written to a staging folder, read back and sorted again for a second write; the registry also joined all changed sales to the clean ones to mark those in silver.
Fix: Replace the partitions in one write, since Spark writes them all before it replaces any, and tell clean sales by the cleaning rule instead of a join.
Effect: at 1 GB of input CPU 1755 -> 1088 s, shuffle 5.97 -> 5.93 GB, spill 0.77 -> 0.00 GB, read 4.40 -> 3.01 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 973 -> 336 MB; at 6 GB of input CPU 5955 -> 4292 s, shuffle 35.97 -> 35.72 GB, spill 18.39 -> 0.00 GB, read 26.55 -> 18.16 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 1386 -> 932 s, shuffle 5.84 -> 5.79 GB, spill 1.07 -> 0.00 GB, read 4.29 -> 2.93 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 906 -> 772 MB.

@@ -11,13 +11,13 @@ State lives next to the table:
   time, its year and month, and whether it is in silver), partitioned by a
   hash bucket of the id so a batch reads and rewrites only the buckets its
   sale ids fall in (the bucket list is at most ``buckets`` values);
-* ``_staging/batch_id=<n>``: the batch's changed versions and the rebuilt
-  months, written before anything is replaced.
+* ``_staging/batch_id=<n>``: the batch's changed versions.
 
-Only the year/month partitions that gain or lose rows are rewritten.  A
-replayed batch recomputes the same staging output from the same registry
-(the registry is updated last), so a restart after a failure at any step
-converges to the same table.
+Only the year/month partitions that gain or lose rows are rewritten.  Spark
+writes all of them before it replaces any, so they are read and replaced in one
+write.  A replayed batch finds the same changed versions in the same registry
+(the registry is updated last), so a restart between two writes converges to
+the same table.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.cleaning import clean_latest_sales
+from salesmart.operators.cleaning import clean_latest_sales, is_clean_sale
 from salesmart.operators.dedup import latest_version
 from salesmart.operators.enrich import ENRICHED_COLUMNS, enrich_sales
 from salesmart.sources.sinks import table_exists
@@ -42,7 +42,16 @@ def _partition_dir(table: str, year, month) -> str:
     return f"{table}/{part('year', year)}/{part('month', month)}"
 
 
-def _month_filter(months: list[tuple]):
+def _months(rows: DataFrame) -> set[tuple]:
+    return {(r["year"], r["month"]) for r in rows.select(*PARTITIONS).distinct().collect()}
+
+
+def _replace_partitions(rows: DataFrame, table: str, *by: str) -> None:
+    """Replace the partitions of a table that ``rows`` fill, and leave the others; ``rows`` may come from the table itself."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table)
+
+
+def _month_filter(months: set[tuple]):
     cond = F.lit(False)
     for y, m in months:
         cond = cond | (F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)))
@@ -111,10 +120,8 @@ class SilverSalesUpsert:
         old_months = changed.where(F.coalesce(F.col("_prev_in"), F.lit(False))).select(
             F.col("_prev_year").alias("year"), F.col("_prev_month").alias("month")
         )
-        months = [
-            (r["year"], r["month"])
-            for r in old_months.unionByName(cleaned.select(*PARTITIONS)).distinct().collect()
-        ]
+        filled, left = _months(cleaned), _months(old_months)
+        months = filled | left
 
         rebuilt = new_rows
         if table_exists(spark, self.silver) and months:
@@ -123,33 +130,23 @@ class SilverSalesUpsert:
                 .where(_month_filter(months))
                 .join(changed.select("sale_id"), "sale_id", "left_anti")
                 .select(*ENRICHED_COLUMNS)
-                .hint("rebalance", *PARTITIONS)
             )
-            rebuilt = kept.unionByName(new_rows)
-        rebuilt.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staging}/silver")
-        staged = spark.read.parquet(f"{staging}/silver").select(*ENRICHED_COLUMNS)
-
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS)
-            .parquet(self.silver)
-        )
-        filled = {(r["year"], r["month"]) for r in staged.select(*PARTITIONS).distinct().collect()}
-        empty_schema = staged.drop(*PARTITIONS).schema
-        for year, month in months:
-            if (year, month) not in filled:
-                # The month lost its last sale: replace its folder with an empty file.
-                spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                    _partition_dir(self.silver, year, month)
-                )
-
-        entries = changed.join(cleaned.select("sale_id", F.lit(True).alias("in_silver")), "sale_id", "left").select(
+            if left - filled:
+                filled |= _months(kept.where(_month_filter(left - filled)))
+            rebuilt = kept.hint("rebalance", *PARTITIONS).unionByName(new_rows)
+        _replace_partitions(rebuilt, self.silver, *PARTITIONS)
+        for year, month in months - filled:
+            # The month lost its last sale: replace its folder with an empty file.
+            spark.createDataFrame([], new_rows.drop(*PARTITIONS).schema).write.mode("overwrite").parquet(
+                _partition_dir(self.silver, year, month)
+            )
+
+        entries = changed.select(
             "sale_id",
             "ingest_ts",
             F.year("sale_date").alias("year"),
             F.month("sale_date").alias("month"),
-            F.coalesce(F.col("in_silver"), F.lit(False)).alias("in_silver"),
+            F.coalesce(is_clean_sale(), F.lit(False)).alias("in_silver"),
             self._bucket().alias("bucket"),
         )
         if has_registry:
@@ -159,14 +156,7 @@ class SilverSalesUpsert:
                 .join(entries.select("sale_id"), "sale_id", "left_anti")
             )
             entries = previous.unionByName(entries)
-        entries.write.mode("overwrite").partitionBy("bucket").parquet(f"{staging}/registry")
-        (
-            spark.read.parquet(f"{staging}/registry")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.registry)
-        )
+        _replace_partitions(entries.hint("rebalance", "bucket"), self.registry, "bucket")
 
 
 def start_silver_sales_upsert(

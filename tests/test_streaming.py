@@ -197,6 +197,15 @@ def test_silver_upsert_equals_batch_enrichment(spark):
     assert march.count() == 0
 
 
+def test_silver_upsert_writes_rebuilt_months_once(spark):
+    base = tempfile.mkdtemp(prefix="upsert-once-")
+    merge = upsert.SilverSalesUpsert(_dims(spark), base, buckets=4)
+    for n in (0, 1):
+        merge(spark.createDataFrame(BATCHES[n], schemas.SALES_TRANSACTIONS), n)
+        assert os.listdir(f"{base}/_staging/batch_id={n}") == ["changed"]
+    assert sorted(r["sale_id"] for r in upsert.read_silver(spark, base).collect()) == [2, 3, 4, 5, 6]
+
+
 def test_silver_upsert_replayed_batch_changes_nothing(spark):
     dims = _dims(spark)
     base = tempfile.mkdtemp(prefix="upsert-replay-")
